@@ -15,7 +15,7 @@ from locusdepth.functions.cigar import MATCH_OPS
 from locusdepth.functions.ratios import log_ratio
 from locusdepth.operators.order import genome_sorted
 from locusdepth.operators.pileup import base_at_site, overlap_join, read_blocks
-from locusdepth.plans.cohort import tumor_normal_pairs
+from locusdepth.plans.cohort import pair_roles, tumor_normal_pairs
 from locusdepth.plans.sites import snv_first_alleles, snv_site_alleles
 
 
@@ -86,22 +86,16 @@ def cohort_copy_number_inputs(reads: DataFrame, vcf_lines: DataFrame,
     """:func:`copy_number_inputs` for every tumor with a normal in the cohort."""
     m = _site_measures(reads, vcf_lines).select("sample_id", "contig", "pos", "depth",
                                                 "ref_count", "alt_count")
-    pairs = tumor_normal_pairs(specimens).where(F.col("normal_sample_id").isNotNull())
-    as_tumor = m.join(pairs.select(F.col("tumor_sample_id").alias("sample_id"),
-                                   "tumor_sample_id", "normal_sample_id"), "sample_id")
-    as_normal = m.join(pairs.select(F.col("normal_sample_id").alias("sample_id"),
-                                    "tumor_sample_id", "normal_sample_id"), "sample_id")
-    zero = F.lit(0).cast("bigint")
-    rows = as_tumor.select(
-        "tumor_sample_id", "normal_sample_id", "contig", "pos",
-        F.col("depth").alias("td"), F.col("ref_count").alias("tr"),
-        F.col("alt_count").alias("ta"), zero.alias("nd"), zero.alias("nr"),
-        zero.alias("na")).unionByName(as_normal.select(
-            "tumor_sample_id", "normal_sample_id", "contig", "pos", zero.alias("td"),
-            zero.alias("tr"), zero.alias("ta"), F.col("depth").alias("nd"),
-            F.col("ref_count").alias("nr"), F.col("alt_count").alias("na")))
+    rows = m.join(pair_roles(tumor_normal_pairs(specimens)), "sample_id")
+    t = F.col("is_tumor")
+
+    def part(c, tumor_side):
+        return F.sum(F.when(t if tumor_side else ~t, F.col(c)).otherwise(0))
+
     per = (rows.groupBy("tumor_sample_id", "normal_sample_id", "contig", "pos")
-           .agg(*[F.sum(c).alias(c) for c in ("td", "tr", "ta", "nd", "nr", "na")]))
+           .agg(part("depth", True).alias("td"), part("ref_count", True).alias("tr"),
+                part("alt_count", True).alias("ta"), part("depth", False).alias("nd"),
+                part("ref_count", False).alias("nr"), part("alt_count", False).alias("na")))
     return per.where((F.col("td") + F.col("nd")) > 0).select(
         "tumor_sample_id", "normal_sample_id", "contig", "pos",
         log_ratio("td", "nd").alias("tumor_log_r"), F.lit(0.0).alias("normal_log_r"),

@@ -28,20 +28,27 @@ def tumor_normal_pairs(specimens: DataFrame) -> DataFrame:
         "patient_id", "tumor_sample_id", "normal_sample_id")
 
 
+def pair_roles(pairs: DataFrame) -> DataFrame:
+    """Two rows per complete pair: sample_id, tumor_sample_id, normal_sample_id, is_tumor.
+
+    Joining sample-level results to this table attributes each sample to every
+    pair it belongs to (a normal may serve two tumors) in a single join.
+    """
+    complete = pairs.where(F.col("normal_sample_id").isNotNull())
+    role = F.explode(F.array(
+        F.struct(F.col("tumor_sample_id").alias("sample_id"), F.lit(True).alias("is_tumor")),
+        F.struct(F.col("normal_sample_id").alias("sample_id"), F.lit(False).alias("is_tumor"))))
+    return (complete.select("tumor_sample_id", "normal_sample_id", role.alias("r"))
+            .select("r.sample_id", "tumor_sample_id", "normal_sample_id", "r.is_tumor"))
+
+
 def _by_pair(depth: DataFrame, pairs: DataFrame) -> DataFrame:
     """Sample-level depth rows attributed to pairs as tumor or normal depth."""
-    pairs = pairs.where(F.col("normal_sample_id").isNotNull())
-    zero = F.lit(0).cast("bigint")
-    as_tumor = depth.join(pairs.select(F.col("tumor_sample_id").alias("sample_id"),
-                                       "tumor_sample_id", "normal_sample_id"), "sample_id")
-    as_normal = depth.join(pairs.select(F.col("normal_sample_id").alias("sample_id"),
-                                        "tumor_sample_id", "normal_sample_id"), "sample_id")
-    rows = (as_tumor.select("tumor_sample_id", "normal_sample_id", "contig", "pos",
-                            F.col("depth").alias("td"), zero.alias("nd"))
-            .unionByName(as_normal.select("tumor_sample_id", "normal_sample_id", "contig",
-                                          "pos", zero.alias("td"), F.col("depth").alias("nd"))))
+    t = F.col("is_tumor")
+    rows = depth.join(pair_roles(pairs), "sample_id")
     return (rows.groupBy("tumor_sample_id", "normal_sample_id", "contig", "pos")
-            .agg(F.sum("td").alias("tumor_depth"), F.sum("nd").alias("normal_depth")))
+            .agg(F.sum(F.when(t, F.col("depth")).otherwise(0)).alias("tumor_depth"),
+                 F.sum(F.when(~t, F.col("depth")).otherwise(0)).alias("normal_depth")))
 
 
 def cohort_log_ratios(reads: DataFrame, loci_lists: DataFrame,
