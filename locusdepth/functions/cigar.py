@@ -60,20 +60,22 @@ def aligned_blocks(cigar, ops: list[str]) -> Column:
 
     Each struct holds ``op``, ``length``, ``ref_offset`` (bases of reference
     consumed before the block) and ``read_offset`` (bases of SEQ consumed
-    before it). Only blocks whose op is in ``ops`` are kept.
+    before it). Only blocks whose op is in ``ops`` are kept. One pass over
+    the operations carries both offsets along.
     """
-    lens = cigar_lengths(cigar)
-    kinds = cigar_ops(cigar)
-    ref_step = F.zip_with(lens, kinds, lambda n, o: F.when(o.isin(*REF_OPS), n).otherwise(0))
-    read_step = F.zip_with(lens, kinds, lambda n, o: F.when(o.isin(*READ_OPS), n).otherwise(0))
-
-    def prefix(steps):
-        return F.transform(
-            steps,
-            lambda _, i: F.aggregate(F.slice(steps, 1, i), F.lit(0).cast("bigint"),
-                                     lambda acc, x: acc + x))
-
-    blocks = F.arrays_zip(
-        kinds.alias("op"), lens.alias("length"),
-        prefix(ref_step).alias("ref_offset"), prefix(read_step).alias("read_offset"))
-    return F.filter(blocks, lambda b: b["op"].isin(*ops) & (b["length"] > 0))
+    steps = F.arrays_zip(cigar_ops(cigar).alias("op"), cigar_lengths(cigar).alias("length"))
+    block_type = "array<struct<op:string,length:bigint,ref_offset:bigint,read_offset:bigint>>"
+    start = F.struct(F.lit(0).cast("bigint").alias("ref"), F.lit(0).cast("bigint").alias("read"),
+                     F.array().cast(block_type).alias("blocks"))
+
+    def step(acc, x):
+        block = F.struct(x["op"].alias("op"), x["length"].alias("length"),
+                         acc["ref"].alias("ref_offset"), acc["read"].alias("read_offset"))
+        keep = x["op"].isin(*ops) & (x["length"] > 0)
+        return F.struct(
+            (acc["ref"] + F.when(x["op"].isin(*REF_OPS), x["length"]).otherwise(0)).alias("ref"),
+            (acc["read"] + F.when(x["op"].isin(*READ_OPS), x["length"]).otherwise(0)).alias("read"),
+            F.when(keep, F.array_append(acc["blocks"], block)).otherwise(acc["blocks"])
+            .alias("blocks"))
+
+    return F.aggregate(steps, start, step, lambda acc: acc["blocks"])
