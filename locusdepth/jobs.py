@@ -279,6 +279,12 @@ def cohort_log_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     _t(spark, tables_dir, "specimens"))
 
 
+def sex_adjusted_log_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort LogR with male X/Y and female Y sites put on the autosomes' diploid scale."""
+    return cohort.sex_adjusted_log_ratios(_reads(spark, tables_dir), _loci(spark, tables_dir),
+                                          _t(spark, tables_dir, "specimens"))
+
+
 # ---- file-to-file and streaming runs ------------------------------------------------------
 
 def preprocess(spark: SparkSession, tables_dir: str, tumor: str = DEFAULT_TUMOR,

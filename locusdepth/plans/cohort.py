@@ -64,3 +64,36 @@ def cohort_log_ratios(reads: DataFrame, loci_lists: DataFrame,
                       log_ratio("tumor_depth", "normal_depth").alias("log_r"),
                       F.col("tumor_depth").cast("bigint").alias("tumor_depth"),
                       F.col("normal_depth").cast("bigint").alias("normal_depth"))
+
+
+def patient_sex(specimens: DataFrame) -> DataFrame:
+    """patient_id, sex ('F'/'M'): the tumor's recorded sex, else any specimen's."""
+    s = F.upper(F.trim("sex"))
+    known = specimens.where(s.isin("F", "M")).select("patient_id", "sample_id", s.alias("sex"),
+                                                     specimen_kind().alias("k"))
+    first = F.min_by("sex", F.struct(F.when(F.col("k") == "tumor", 0).otherwise(1), "sample_id"))
+    return known.groupBy("patient_id").agg(first.alias("sex"))
+
+
+def sex_adjusted_log_ratios(reads: DataFrame, loci_lists: DataFrame,
+                            specimens: DataFrame) -> DataFrame:
+    """Cohort LogR re-expressed on the diploid scale of the autosomes.
+
+    A matched normal carries the patient's own sex chromosomes, so the raw
+    ratio on X and Y of a male patient compares one copy with one copy. For
+    copy-number fitting against two-copy autosomes, male X and Y sites get
+    ``log_r - 1`` (one copy where two are expected); Y sites of female
+    patients are dropped, since reads there are mis-mapped; patients of
+    unknown sex keep the raw value. Columns: tumor_sample_id,
+    normal_sample_id, sex, contig, pos, log_r, adjusted_log_r, tumor_depth,
+    normal_depth.
+    """
+    lr = cohort_log_ratios(reads, loci_lists, specimens)
+    sexes = tumor_normal_pairs(specimens).join(patient_sex(specimens), "patient_id", "left") \
+        .select("tumor_sample_id", "sex")
+    j = lr.join(sexes, "tumor_sample_id", "left")
+    sex_chrom = F.col("contig").isin("X", "Y")
+    adjusted = F.when((F.col("sex") == "M") & sex_chrom, F.col("log_r") - 1.0).otherwise(F.col("log_r"))
+    return (j.where(~((F.col("sex") == "F") & (F.col("contig") == "Y")))
+            .select("tumor_sample_id", "normal_sample_id", "sex", "contig", "pos", "log_r",
+                    adjusted.alias("adjusted_log_r"), "tumor_depth", "normal_depth"))

@@ -132,3 +132,19 @@ def test_base_counts_walk_cigar(spark):
     assert got == [(100, 1, 0, 0, 0, 0, 0), (101, 0, 1, 0, 0, 0, 0), (102, 0, 0, 1, 0, 0, 0),
                    (103, 0, 0, 0, 0, 0, 1), (104, 0, 0, 0, 0, 0, 1), (105, 0, 1, 0, 0, 0, 0),
                    (106, 1, 0, 0, 0, 0, 0)]
+
+
+def test_sex_adjustment(spark):
+    from locusdepth.plans.cohort import sex_adjusted_log_ratios
+    # Made-up cohort: a male and a female patient, each with a tumor and a normal.
+    specimens = spark.createDataFrame(
+        [("M-T", 1, "tumor", "M"), ("M-N", 1, " Normal", None), ("F-T", 2, "TUMOR", "F"),
+         ("F-N", 2, "normal", "F")], "sample_id string, patient_id bigint, kind string, sex string")
+    reads = reads_df(spark, [read_row(s, c, 10, "1M") for s in ("M-T", "M-N", "F-T", "F-N")
+                             for c in ("chr1", "chrX", "chrY")])
+    loci = loci_df(spark, ["chr1:10-11,chrX:10-11,chrY:10-11"])
+    got = {(r.tumor_sample_id, r.contig): (r.sex, r.log_r, r.adjusted_log_r)
+           for r in sex_adjusted_log_ratios(reads, loci, specimens).collect()}
+    assert got == {("M-T", "1"): ("M", 0.0, 0.0), ("M-T", "X"): ("M", 0.0, -1.0),
+                   ("M-T", "Y"): ("M", 0.0, -1.0), ("F-T", "1"): ("F", 0.0, 0.0),
+                   ("F-T", "X"): ("F", 0.0, 0.0)}
