@@ -605,6 +605,60 @@ FROM pd
 """
 
 
+APPROX_DEPTH_QUANTILES = _with(LOCI_ITEMS, CAPTURE_SITES, READS) + """
+, samples AS (SELECT DISTINCT sample_id FROM aligned_reads)
+, sd AS (
+  SELECT r.sample_id, s.contig, s.pos, count(*) AS depth
+  FROM capture_sites s JOIN reads r
+    ON r.contig = s.contig AND s.pos >= r.start_pos AND s.pos < r.end_pos
+  GROUP BY r.sample_id, s.contig, s.pos
+), full_depth AS (
+  SELECT m.sample_id, coalesce(sd.depth, 0) AS depth
+  FROM samples m CROSS JOIN capture_sites s
+  LEFT JOIN sd ON sd.sample_id = m.sample_id AND sd.contig = s.contig AND sd.pos = s.pos
+), ranked AS (
+  SELECT sample_id, depth, row_number() OVER (PARTITION BY sample_id ORDER BY depth) AS rk,
+         count(*) OVER (PARTITION BY sample_id) AS n
+  FROM full_depth
+)
+SELECT sample_id,
+       CAST(min(depth) FILTER (WHERE rk >= greatest(ceil(n * 0.1), 1)) AS BIGINT) AS p10,
+       CAST(min(depth) FILTER (WHERE rk >= greatest(ceil(n * 0.5), 1)) AS BIGINT) AS p50,
+       CAST(min(depth) FILTER (WHERE rk >= greatest(ceil(n * 0.9), 1)) AS BIGINT) AS p90
+FROM ranked GROUP BY sample_id
+"""
+
+COHORT_COPY_NUMBER_INPUTS = _with(READS, BLOCKS, RECORDS, SNV, PAIRS) + """
+, first_allele AS (
+  SELECT contig, pos, arg_min(ref, (file_name, line_no)) AS ref,
+         arg_min(alt, (file_name, line_no)) AS alt
+  FROM snv GROUP BY contig, pos
+),""" + _site_bases("first_allele").strip() + f"""
+, per_sample AS (
+  SELECT sample_id, contig, pos, count(*) AS depth,
+         count(*) FILTER (WHERE base = upper(ref)) AS rc,
+         count(*) FILTER (WHERE list_contains(string_split(upper(alt), ','), base)) AS ac
+  FROM site_base GROUP BY sample_id, contig, pos
+), c AS (
+  SELECT p.tumor_sample_id, p.normal_sample_id, s.contig, s.pos,
+    sum(CASE WHEN s.sample_id = p.tumor_sample_id THEN depth ELSE 0 END) AS td,
+    sum(CASE WHEN s.sample_id = p.normal_sample_id THEN depth ELSE 0 END) AS nd,
+    sum(CASE WHEN s.sample_id = p.tumor_sample_id THEN rc ELSE 0 END) AS tr,
+    sum(CASE WHEN s.sample_id = p.tumor_sample_id THEN ac ELSE 0 END) AS ta,
+    sum(CASE WHEN s.sample_id = p.normal_sample_id THEN rc ELSE 0 END) AS nr,
+    sum(CASE WHEN s.sample_id = p.normal_sample_id THEN ac ELSE 0 END) AS na
+  FROM pairs p JOIN per_sample s ON s.sample_id IN (p.tumor_sample_id, p.normal_sample_id)
+  WHERE p.normal_sample_id IS NOT NULL
+  GROUP BY p.tumor_sample_id, p.normal_sample_id, s.contig, s.pos
+)
+SELECT tumor_sample_id, normal_sample_id, contig, pos, {_log_r('td', 'nd')} AS tumor_log_r,
+       0.0 AS normal_log_r,
+       CASE WHEN tr + ta > 0 THEN ta / (tr + ta) END AS tumor_baf,
+       CASE WHEN nr + na > 0 THEN na / (nr + na) END AS normal_baf
+FROM c WHERE td + nd > 0
+"""
+
+
 def statements() -> dict[str, str]:
     """Every reference statement by job name."""
     return {name.lower(): sql for name, sql in globals().items()
