@@ -19,7 +19,7 @@ from locusdepth.plans import log_ratios as lr
 from locusdepth.plans import reference, sites
 from locusdepth.session import fresh_dir
 from locusdepth.sources import alignments, loci as loci_source, vcf
-from locusdepth.sources.tables import read_table, table_path
+from locusdepth.sources.tables import read_table, spread, table_path
 from locusdepth.streaming import incremental
 
 # The reference tumor/normal pair of the cohort.
@@ -35,6 +35,12 @@ def _reads(spark, d):
     return _t(spark, d, "aligned_reads")
 
 
+def _spread_reads(spark, d):
+    # For jobs whose heavy work (CIGAR blocks, map-side pair joins) runs before
+    # the first shuffle, so a table with few scan splits still uses every core.
+    return spread(_t(spark, d, "aligned_reads"))
+
+
 def _loci(spark, d):
     return _t(spark, d, "loci_lists")
 
@@ -106,7 +112,7 @@ def log_ratio_lines(spark: SparkSession, tables_dir: str, tumor: str = DEFAULT_T
 
 def pileup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture sites joined with every read row covering them."""
-    return depth.pileup(_reads(spark, tables_dir), _loci(spark, tables_dir))
+    return depth.pileup(_spread_reads(spark, tables_dir), _loci(spark, tables_dir))
 
 
 def site_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +127,7 @@ def coverage_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pileup_base_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base and deletion counts per sample at capture sites."""
-    return depth.pileup_base_counts(_reads(spark, tables_dir), _loci(spark, tables_dir))
+    return depth.pileup_base_counts(_spread_reads(spark, tables_dir), _loci(spark, tables_dir))
 
 
 def target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +147,7 @@ def approx_covered_bases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reads_overlapping_loci(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alignment rows touching a capture target."""
-    return depth.reads_overlapping_loci(_reads(spark, tables_dir), _loci(spark, tables_dir))
+    return depth.reads_overlapping_loci(_spread_reads(spark, tables_dir), _loci(spark, tables_dir))
 
 
 def read_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,25 +252,25 @@ def contig_name_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def allele_frequency(spark: SparkSession, tables_dir: str, tumor: str = DEFAULT_TUMOR,
                      normal: str = DEFAULT_NORMAL) -> DataFrame:
     """BAF of the pair's two samples at catalogue SNV sites."""
-    return alleles.allele_frequency(_reads(spark, tables_dir), _vcf(spark, tables_dir),
+    return alleles.allele_frequency(_spread_reads(spark, tables_dir), _vcf(spark, tables_dir),
                                     [tumor, normal])
 
 
 def cohort_allele_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BAF of every sample at catalogue SNV sites."""
-    return alleles.allele_frequency(_reads(spark, tables_dir), _vcf(spark, tables_dir))
+    return alleles.allele_frequency(_spread_reads(spark, tables_dir), _vcf(spark, tables_dir))
 
 
 def copy_number_inputs(spark: SparkSession, tables_dir: str, tumor: str = DEFAULT_TUMOR,
                        normal: str = DEFAULT_NORMAL) -> DataFrame:
     """Tumor/normal LogR and BAF at catalogue SNV sites for one pair."""
-    return alleles.copy_number_inputs(_reads(spark, tables_dir), _vcf(spark, tables_dir),
+    return alleles.copy_number_inputs(_spread_reads(spark, tables_dir), _vcf(spark, tables_dir),
                                       tumor, normal)
 
 
 def cohort_copy_number_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The copy-number inputs for every tumor/normal pair."""
-    return alleles.cohort_copy_number_inputs(_reads(spark, tables_dir), _vcf(spark, tables_dir),
+    return alleles.cohort_copy_number_inputs(_spread_reads(spark, tables_dir), _vcf(spark, tables_dir),
                                              _t(spark, tables_dir, "specimens"))
 
 

@@ -2,10 +2,11 @@
 
 Depth at a site is the number of reads with ``start_pos <= pos < end_pos``:
 the +1 events at or before the site minus the -1 events at or before it.
-Reads are cut at bin edges (see :mod:`locusdepth.operators.intervals`) and
-site markers are merged into the same ``(contig, bin)`` sort; a running sum
-then reads the depth off at each marker. Cost is one shuffle of two events
-per read plus one row per site, instead of one row per covered base.
+Reads are cut at bin edges (see :mod:`locusdepth.operators.intervals`),
+their events and the site markers are summed per position, and a running
+sum over each bin reads the depth off at each marker. Cost is two events per
+read (fewer after map-side combining) plus one row per site, instead of one
+row per covered base.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from locusdepth.operators.intervals import SWEEP_BIN, bin_events, bin_of
 
+
 _EVENT, _MARKER = 0, 1
 
 
@@ -30,25 +32,28 @@ def paired_site_depth(reads: DataFrame, sites: DataFrame, tumor: str, normal: st
     ``sites`` rows (contig, pos), repeats allowed. Only sites covered by at
     least one read of either sample are returned. The two samples may be the
     same; ``normal=None`` leaves normal_depth at 0.
+
+    Read events and site markers are summed per position first (combined on
+    the map side, which also removes repeated sites); the running sums then
+    run over at most one row per position of a bin.
     """
     wanted = [tumor] if normal is None else [tumor, normal]
     s = F.col("sample_id")
     ev = (bin_events(reads.where(s.isin(*wanted)), ["sample_id"], bin_size)
-          .select("contig", "bin", "pos", F.lit(_EVENT).alias("kind"),
+          .select("contig", "bin", "pos",
                   F.when(s == tumor, F.col("delta")).otherwise(0).alias("dt"),
-                  F.when(s == F.lit(normal), F.col("delta")).otherwise(0).alias("dn")))
+                  F.when(s == F.lit(normal), F.col("delta")).otherwise(0).alias("dn"),
+                  F.lit(False).alias("site")))
     marks = sites.select("contig", bin_of("pos", bin_size).alias("bin"), "pos",
-                         F.lit(_MARKER).alias("kind"), F.lit(0).alias("dt"),
-                         F.lit(0).alias("dn"))
-    w = Window.partitionBy("contig", "bin").orderBy("pos", "kind")
-    swept = ev.unionByName(marks).select(
-        "contig", "pos", "kind",
-        F.sum("dt").over(_running(w)).cast("bigint").alias("tumor_depth"),
-        F.sum("dn").over(_running(w)).cast("bigint").alias("normal_depth"),
-        F.lag("pos").over(w).alias("prev_pos"), F.lag("kind").over(w).alias("prev_kind"))
-    repeat = (F.col("prev_kind") == _MARKER) & (F.col("prev_pos") == F.col("pos"))
-    return (swept.where((F.col("kind") == _MARKER) & ~F.coalesce(repeat, F.lit(False))
-                        & ((F.col("tumor_depth") + F.col("normal_depth")) > 0))
+                         F.lit(0).alias("dt"), F.lit(0).alias("dn"), F.lit(True).alias("site"))
+    per_pos = (ev.unionByName(marks).groupBy("contig", "bin", "pos")
+               .agg(F.sum("dt").alias("dt"), F.sum("dn").alias("dn"),
+                    F.max("site").alias("site")))
+    w = _running(Window.partitionBy("contig", "bin").orderBy("pos"))
+    swept = per_pos.select("contig", "pos", "site",
+                           F.sum("dt").over(w).cast("bigint").alias("tumor_depth"),
+                           F.sum("dn").over(w).cast("bigint").alias("normal_depth"))
+    return (swept.where(F.col("site") & ((F.col("tumor_depth") + F.col("normal_depth")) > 0))
             .select("contig", "pos", "tumor_depth", "normal_depth"))
 
 
@@ -58,21 +63,26 @@ def sample_site_depth(reads: DataFrame, sites: DataFrame, bin_size: int = SWEEP_
 
     Sites are marked once per sample that has reads in the site's bin, found
     by an equi-join of sites with the (sample, contig, bin) keys of the reads;
-    the sweep then runs per ``(sample, contig, bin)``. With ``include_zero``,
-    sites in such bins with depth 0 are kept too.
+    read events are summed per position, and the sweep then runs per
+    ``(sample, contig, bin)`` over at most one event row and one marker per
+    position. With
+    ``include_zero``, sites in such bins with depth 0 are kept too.
     """
     ev = bin_events(reads, ["sample_id"], bin_size)
-    sample_bins = ev.select("sample_id", "contig", "bin").distinct()
+    part = ["sample_id", "contig", "bin"]
+    # Events are summed per position (combined on the map side); markers are
+    # already one per sample and site, and sort after events at equal positions.
+    changes = (ev.groupBy(*part, "pos").agg(F.sum("delta").alias("delta"))
+               .withColumn("kind", F.lit(_EVENT)))
+    sample_bins = ev.select(*part).distinct()
     site_bins = sites.select("contig", bin_of("pos", bin_size).alias("bin"), "pos").distinct()
     marks = (site_bins.join(sample_bins, ["contig", "bin"])
-             .select("sample_id", "contig", "bin", "pos", F.lit(_MARKER).alias("kind"),
-                     F.lit(0).alias("delta")))
-    w = Window.partitionBy("sample_id", "contig", "bin").orderBy("pos", "kind")
-    swept = (ev.select("sample_id", "contig", "bin", "pos", F.lit(_EVENT).alias("kind"),
-                       "delta")
-             .unionByName(marks)
+             .select(*part, "pos", F.lit(0).cast("bigint").alias("delta"),
+                     F.lit(_MARKER).alias("kind")))
+    w = _running(Window.partitionBy(*part).orderBy("pos", "kind"))
+    swept = (changes.unionByName(marks)
              .select("sample_id", "contig", "pos", "kind",
-                     F.sum("delta").over(_running(w)).cast("bigint").alias("depth")))
+                     F.sum("delta").over(w).cast("bigint").alias("depth")))
     keep = F.col("kind") == _MARKER
     if not include_zero:
         keep = keep & (F.col("depth") > 0)

@@ -3,9 +3,10 @@
 All of them are sweeps over genome bins: an interval is cut at bin edges,
 each piece emits ``+1`` at its start and ``-1`` at its end, and a running
 sum ordered by position inside ``(keys, contig, bin)`` gives the depth.
-A bin holds at most ``bin_size`` positions, so no window partition grows
-with the data beyond the depth of coverage, and a hot sample or contig is
-spread over as many tasks as it has bins. Runs cut at bin edges are stitched
+Events are first summed per position (combined on the map side), so a
+window partition holds at most one row per position of its bin whatever the
+depth, and a hot sample, contig or amplified locus is spread over as many
+tasks as it has bins. Runs cut at bin edges are stitched
 back together afterwards by a window over the edge pieces only, whose
 number is bounded by the genome length divided by the bin size.
 """
@@ -54,9 +55,11 @@ def bin_events(intervals: DataFrame, keys: list[str], bin_size: int = SWEEP_BIN)
 
 
 def _change_points(intervals: DataFrame, keys: list[str], bin_size: int) -> DataFrame:
+    # Events are summed per position before the window shuffle, combined on the
+    # map side, so a window partition holds at most 2 x bin_size rows however
+    # deep the coverage of its bin.
     part = [*keys, "contig", "bin"]
-    # One shuffle: the aggregate and the window below both reuse this layout.
-    return (bin_events(intervals, keys, bin_size).repartition(*part)
+    return (bin_events(intervals, keys, bin_size)
             .groupBy(*part, "pos").agg(F.sum("delta").alias("delta"))
             .where(F.col("delta") != 0))
 

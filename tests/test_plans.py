@@ -23,11 +23,14 @@ def static_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_log_ratio_plan_is_one_sweep_shuffle_and_a_sort(spark, data_root, static_plans):
+def test_log_ratio_plan_is_a_combined_sweep_and_a_sort(spark, data_root, static_plans):
     plan = _plan(jobs.tumor_log_ratios(spark, os.path.join(data_root, "sf0.01")))
     for op in FORBIDDEN:
         assert op not in plan
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    shuffles = re.findall(r"Exchange (hashpartitioning\([^)]*\)|rangepartitioning)", plan)
+    # Range sort, window on (contig, bin), per-position sums on (contig, bin, pos).
+    assert len(shuffles) == 3, shuffles
+    assert "partial_sum" in plan, "events must be combined before the shuffle"
     assert len(re.findall(r"Exchange rangepartitioning", plan)) == 1
     scan = [l for l in plan.splitlines() if "aligned_reads" in l and "FileScan" in l][0]
     assert "In(sample_id" in scan and "seq" not in scan.split("ReadSchema")[1]
