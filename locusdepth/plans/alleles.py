@@ -45,7 +45,7 @@ def allele_frequency(reads: DataFrame, vcf_lines: DataFrame,
     if samples is not None:
         reads = reads.where(F.col("sample_id").isin(*samples))
     blocks = read_blocks(reads, ops=MATCH_OPS)
-    pairs = (overlap_join(blocks, snv_site_alleles(vcf_lines))
+    pairs = (overlap_join(blocks, snv_site_alleles(vcf_lines), co_partition=True)
              .withColumn("base", base_at_site()))
     t = _allele_tallies(pairs, "ref", "alt", "sample_id").where(F.col("bases") > 0)
     return t.select("sample_id", "contig", "pos", "ref", "alt",
@@ -57,7 +57,7 @@ def allele_frequency(reads: DataFrame, vcf_lines: DataFrame,
 def _site_measures(reads: DataFrame, vcf_lines: DataFrame) -> DataFrame:
     """Per sample and SNV site: depth (all covering reads), ref and alt base counts."""
     blocks = read_blocks(reads)
-    pairs = (overlap_join(blocks, snv_first_alleles(vcf_lines))
+    pairs = (overlap_join(blocks, snv_first_alleles(vcf_lines), co_partition=True)
              .withColumn("base", base_at_site()))
     return _allele_tallies(pairs, "ref", "alt", "sample_id")
 

@@ -47,7 +47,8 @@ def pileup_base_counts(reads: DataFrame, loci_lists: DataFrame) -> DataFrame:
     Only M/=/X and D blocks are joined: N (skipped) blocks count nowhere.
     """
     blocks = read_blocks(reads, ops=[*MATCH_OPS, "D"])
-    pairs = overlap_join(blocks, capture_sites(loci_lists)).withColumn("base", base_at_site())
+    pairs = (overlap_join(blocks, capture_sites(loci_lists), co_partition=True)
+             .withColumn("base", base_at_site()))
     counts = {b.lower(): F.count_if(F.col("base") == b) for b in "ACGTN"}
     counts["del"] = F.count_if(F.col("op") == "D")
     out = (pairs.groupBy("contig", "bin", "pos", "sample_id")

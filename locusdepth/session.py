@@ -9,11 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
-# partition counts from measured sizes, and splits skewed join partitions.
+# partition counts from measured sizes, and splits skewed join partitions
+# even where the split costs one more shuffle (joins followed by a group-by
+# on the join keys), so a hot genome bin is spread over several tasks.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
