@@ -36,9 +36,11 @@ def aligned_intervals(reads: DataFrame, *keep: str, key_contigs: bool = True) ->
     ``contig`` becomes the shared contig key unless ``key_contigs`` is False.
     Extra columns named in ``keep`` are carried along.
     """
-    contig = contig_key("contig") if key_contigs else F.col("contig")
+    # A plain column, not a self-alias, when names are kept as written: the
+    # alias would stop Spark from sharing this scan's shuffle between branches.
+    contig = contig_key("contig").alias("contig") if key_contigs else F.col("contig")
     return (reads.where(is_aligned())
-            .select("sample_id", *keep, contig.alias("contig"), "start_pos",
+            .select("sample_id", *keep, contig, "start_pos",
                     (F.col("start_pos") + reference_span("cigar")).alias("end_pos")))
 
 
