@@ -28,8 +28,9 @@ def test_log_ratio_plan_is_a_combined_sweep_and_a_sort(spark, data_root, static_
     for op in FORBIDDEN:
         assert op not in plan
     shuffles = re.findall(r"Exchange (hashpartitioning\([^)]*\)|rangepartitioning)", plan)
-    # Range sort, window on (contig, bin), per-position sums on (contig, bin, pos).
-    assert len(shuffles) == 3, shuffles
+    # Range sort, window on (contig, bin), per-position sums on (contig, bin, pos),
+    # and the capture-target pieces spread before they are expanded to sites.
+    assert len(shuffles) == 4, shuffles
     assert "partial_sum" in plan, "events must be combined before the shuffle"
     assert len(re.findall(r"Exchange rangepartitioning", plan)) == 1
     scan = [l for l in plan.splitlines() if "aligned_reads" in l and "FileScan" in l][0]
