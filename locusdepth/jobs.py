@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from locusdepth.operators.intervals import contig_dictionary as _contig_dictionary
-from locusdepth.plans import alleles, audit, catalogue, cohort, depth, loci, preprocess as pp
+from locusdepth.plans import alleles, audit, catalogue, cohort, depth, gc, loci, preprocess as pp
 from locusdepth.plans import log_ratios as lr
 from locusdepth.plans import reference, sites
 from locusdepth.session import fresh_dir
@@ -108,6 +108,13 @@ def log_ratio_lines(spark: SparkSession, tables_dir: str, tumor: str = DEFAULT_T
     return lr.log_ratio_lines(_reads(spark, tables_dir), _loci(spark, tables_dir), tumor, normal)
 
 
+def gc_corrected_log_ratios(spark: SparkSession, tables_dir: str, tumor: str = DEFAULT_TUMOR,
+                            normal: str = DEFAULT_NORMAL) -> DataFrame:
+    """Tumor LogR with the trend against capture-target GC content removed."""
+    return gc.gc_corrected_log_ratios(_reads(spark, tables_dir), _loci(spark, tables_dir),
+                                      _t(spark, tables_dir, "ref_chunks"), tumor, normal)
+
+
 # ---- all samples ------------------------------------------------------------------------
 
 def pileup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,6 +281,13 @@ def cohort_copy_number_inputs(spark: SparkSession, tables_dir: str) -> DataFrame
                                              _t(spark, tables_dir, "specimens"))
 
 
+def heterozygous_snp_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue SNV sites where each pair's normal is germline heterozygous."""
+    return alleles.heterozygous_snp_sites(_spread_reads(spark, tables_dir),
+                                          _vcf(spark, tables_dir),
+                                          _t(spark, tables_dir, "specimens"))
+
+
 def tumor_normal_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each tumor specimen with its patient's normal."""
     return cohort.tumor_normal_pairs(_t(spark, tables_dir, "specimens"))

@@ -100,3 +100,37 @@ def cohort_copy_number_inputs(reads: DataFrame, vcf_lines: DataFrame,
         "tumor_sample_id", "normal_sample_id", "contig", "pos",
         log_ratio("td", "nd").alias("tumor_log_r"), F.lit(0.0).alias("normal_log_r"),
         _baf("tr", "ta").alias("tumor_baf"), _baf("nr", "na").alias("normal_baf"))
+
+
+def heterozygous_snp_sites(reads: DataFrame, vcf_lines: DataFrame, specimens: DataFrame,
+                           min_depth: int = 10, low: float = 0.1,
+                           high: float = 0.9) -> DataFrame:
+    """Catalogue SNV sites where a pair's normal looks germline heterozygous.
+
+    A site qualifies when the normal has at least ``min_depth`` reads showing
+    the REF or an ALT base and its BAF lies in ``[low, high]``; these are the
+    sites whose tumor BAF carries allelic imbalance. REF/ALT per site come
+    from the first catalogue record. Columns: tumor_sample_id,
+    normal_sample_id, contig, pos, ref, alt, normal_ref_count,
+    normal_alt_count, normal_baf, tumor_ref_count, tumor_alt_count, tumor_baf.
+    """
+    m = _site_measures(reads, vcf_lines).select("sample_id", "contig", "pos", "ref", "alt",
+                                                "ref_count", "alt_count")
+    rows = m.join(pair_roles(tumor_normal_pairs(specimens)), "sample_id")
+    t = F.col("is_tumor")
+
+    def part(c, tumor_side):
+        return F.sum(F.when(t if tumor_side else ~t, F.col(c)).otherwise(0)).cast("bigint")
+
+    per = (rows.groupBy("tumor_sample_id", "normal_sample_id", "contig", "pos", "ref", "alt")
+           .agg(part("ref_count", False).alias("normal_ref_count"),
+                part("alt_count", False).alias("normal_alt_count"),
+                part("ref_count", True).alias("tumor_ref_count"),
+                part("alt_count", True).alias("tumor_alt_count")))
+    n_total = F.col("normal_ref_count") + F.col("normal_alt_count")
+    out = per.select("*", _baf("normal_ref_count", "normal_alt_count").alias("normal_baf"),
+                     _baf("tumor_ref_count", "tumor_alt_count").alias("tumor_baf"))
+    return out.where((n_total >= min_depth) & F.col("normal_baf").between(low, high)).select(
+        "tumor_sample_id", "normal_sample_id", "contig", "pos", "ref", "alt",
+        "normal_ref_count", "normal_alt_count", "normal_baf", "tumor_ref_count",
+        "tumor_alt_count", "tumor_baf")

@@ -659,6 +659,75 @@ FROM c WHERE td + nd > 0
 """
 
 
+HETEROZYGOUS_SNP_SITES = _with(READS, BLOCKS, RECORDS, SNV, PAIRS) + """
+, first_allele AS (
+  SELECT contig, pos, arg_min(ref, (file_name, line_no)) AS ref,
+         arg_min(alt, (file_name, line_no)) AS alt
+  FROM snv GROUP BY contig, pos
+),""" + _site_bases("first_allele").strip() + """
+, per_sample AS (
+  SELECT sample_id, contig, pos, ref, alt,
+         count(*) FILTER (WHERE base = upper(ref)) AS rc,
+         count(*) FILTER (WHERE list_contains(string_split(upper(alt), ','), base)) AS ac
+  FROM site_base GROUP BY sample_id, contig, pos, ref, alt
+), c AS (
+  SELECT p.tumor_sample_id, p.normal_sample_id, s.contig, s.pos, s.ref, s.alt,
+    CAST(sum(CASE WHEN s.sample_id = p.normal_sample_id THEN rc ELSE 0 END) AS BIGINT) AS nr,
+    CAST(sum(CASE WHEN s.sample_id = p.normal_sample_id THEN ac ELSE 0 END) AS BIGINT) AS na,
+    CAST(sum(CASE WHEN s.sample_id = p.tumor_sample_id THEN rc ELSE 0 END) AS BIGINT) AS tr,
+    CAST(sum(CASE WHEN s.sample_id = p.tumor_sample_id THEN ac ELSE 0 END) AS BIGINT) AS ta
+  FROM pairs p JOIN per_sample s ON s.sample_id IN (p.tumor_sample_id, p.normal_sample_id)
+  WHERE p.normal_sample_id IS NOT NULL
+  GROUP BY p.tumor_sample_id, p.normal_sample_id, s.contig, s.pos, s.ref, s.alt
+)
+SELECT tumor_sample_id, normal_sample_id, contig, pos, ref, alt, nr AS normal_ref_count,
+       na AS normal_alt_count, na / (nr + na) AS normal_baf, tr AS tumor_ref_count,
+       ta AS tumor_alt_count, CASE WHEN tr + ta > 0 THEN ta / (tr + ta) END AS tumor_baf
+FROM c WHERE nr + na >= 10 AND na / (nr + na) BETWEEN 0.1 AND 0.9
+"""
+
+
+GC_CORRECTED_LOG_RATIOS = _with(LOCI_ITEMS, CAPTURE_SITES, READS, _depth_pair(TUMOR, NORMAL),
+                                CHUNKS) + f"""
+, marked AS (
+  SELECT contig, pos, CASE WHEN lag(pos) OVER (PARTITION BY contig ORDER BY pos) = pos - 1
+                           THEN 0 ELSE 1 END AS brk
+  FROM capture_sites
+), targets AS (
+  SELECT contig, min(pos) AS start_pos, max(pos) + 1 AS end_pos FROM (
+    SELECT *, sum(brk) OVER (PARTITION BY contig ORDER BY pos) AS g FROM marked)
+  GROUP BY contig, g
+), segs AS (
+  SELECT t.contig, t.start_pos, t.end_pos,
+         upper(substr(c.bases, CAST(greatest(t.start_pos, c.c_start) - c.c_start + 1 AS INTEGER),
+                      CAST(least(t.end_pos, c.c_end) - greatest(t.start_pos, c.c_start) AS INTEGER)))
+           AS seg
+  FROM targets t JOIN chunks c
+    ON c.contig = t.contig AND c.c_start < t.end_pos AND c.c_end > t.start_pos
+), tgc AS (
+  SELECT t.contig, t.start_pos, t.end_pos,
+         CASE WHEN sum(length(seg) - length(regexp_replace(seg, '[ACGT]', '', 'g'))) > 0
+              THEN sum(length(seg) - length(regexp_replace(seg, '[GC]', '', 'g')))
+                   / sum(length(seg) - length(regexp_replace(seg, '[ACGT]', '', 'g'))) END AS gc
+  FROM targets t LEFT JOIN segs s USING (contig, start_pos, end_pos)
+  GROUP BY t.contig, t.start_pos, t.end_pos
+), lr AS (
+  SELECT p.contig, p.pos, {_log_r('tumor_depth', 'normal_depth')} AS log_r, g.gc,
+         CAST(tumor_depth AS BIGINT) AS tumor_depth, CAST(normal_depth AS BIGINT) AS normal_depth
+  FROM pair_depth p JOIN tgc g ON g.contig = p.contig AND p.pos >= g.start_pos AND p.pos < g.end_pos
+), fit AS (
+  SELECT coalesce(covar_pop(log_r, gc) / nullif(var_pop(gc), 0), 0) AS slope,
+         coalesce(avg(gc), 0) AS mean_gc
+  FROM lr WHERE isfinite(log_r) AND gc IS NOT NULL
+)
+SELECT contig, pos, log_r, gc,
+       CASE WHEN isfinite(log_r) AND gc IS NOT NULL THEN log_r - slope * (gc - mean_gc)
+            ELSE log_r END AS corrected_log_r,
+       tumor_depth, normal_depth
+FROM lr, fit
+"""
+
+
 def statements() -> dict[str, str]:
     """Every reference statement by job name."""
     return {name.lower(): sql for name, sql in globals().items()
