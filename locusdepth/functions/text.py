@@ -21,9 +21,14 @@ def double_text(c) -> Column:
     return F.coalesce(_col(c).cast("double").cast("string"), F.lit("NA"))
 
 
-def position_label(contig, pos) -> Column:
-    """``chr<name>:<pos>``; ``1`` and ``chr1`` both print as ``chr1``."""
-    return F.concat(F.lit("chr"), strip_chr(contig), F.lit(":"), _col(pos).cast("string"))
+def position_label(contig, pos, one_based: bool = False) -> Column:
+    """``chr<name>:<pos>``; ``1`` and ``chr1`` both print as ``chr1``.
+
+    Positions are 0-based as computed; ``one_based`` prints ``pos + 1`` for
+    tools that expect 1-based loci (the values themselves are not shifted).
+    """
+    p = _col(pos) + 1 if one_based else _col(pos)
+    return F.concat(F.lit("chr"), strip_chr(contig), F.lit(":"), p.cast("string"))
 
 
 def locus_label(contig, start, end) -> Column:

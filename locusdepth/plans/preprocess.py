@@ -18,11 +18,12 @@ from locusdepth.functions.text import locus_label
 from locusdepth.operators.coverage import paired_site_depth
 from locusdepth.operators.intervals import interval_bases
 from locusdepth.operators.order import genome_sorted
-from locusdepth.plans.sites import loci_from_vcf
 from locusdepth.sinks.text import write_lines_by_file, write_log_ratios, write_single_file
 from locusdepth.sources.alignments import aligned_intervals
 from locusdepth.sources.loci import read_loci
-from locusdepth.sources.vcf import drop_intronic, rejected_records
+from locusdepth.sources.vcf import (
+    drop_intronic, drop_intronic_flag, read_variants, rejected_records,
+)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -43,9 +44,14 @@ class CatalogueOutputs:
 
 
 def build_loci_file(spark: SparkSession, vcf_lines: DataFrame, out_dir: str,
-                    refresh: bool = False) -> CatalogueOutputs:
+                    refresh: bool = False, match: str = "substring",
+                    prefiltered: bool = False) -> CatalogueOutputs:
     """Write the filtered catalogue, the quarantine and the loci file under ``out_dir``.
 
+    ``match="substring"`` drops every line containing ``INT``;
+    ``match="flag"`` drops only records whose INFO has the ``INT`` flag;
+    ``prefiltered`` takes the catalogue as already filtered.
+
     * ``filtered_catalogue/file_name=<f>/``: kept lines, in line order.
     * ``filtered_catalogue.parquet``: the same lines with their keys, reused on reruns.
     * ``quarantine.parquet``: records with fewer than eight fields.
@@ -59,14 +65,14 @@ def build_loci_file(spark: SparkSession, vcf_lines: DataFrame, out_dir: str,
         out.reused = True
         return out
     if refresh or not is_complete(spark, out.filtered_table):
-        kept = drop_intronic(vcf_lines)
+        kept = (vcf_lines if prefiltered
+                else drop_intronic_flag(vcf_lines) if match == "flag"
+                else drop_intronic(vcf_lines))
         kept.write.mode(mode).parquet(out.filtered_table)
         write_lines_by_file(spark.read.parquet(out.filtered_table), out.filtered_text, mode)
         rejected_records(vcf_lines).write.mode(mode).parquet(out.quarantine)
     kept = spark.read.parquet(out.filtered_table)
-    # The filtered lines are already free of intronic records; parsing them again
-    # with the filter is a no-op and keeps one definition of the loci rows.
-    labels = loci_from_vcf(kept).select(
+    labels = read_variants(kept).select(
         "file_name", "line_no", "alt",
         locus_label("contig", "start_pos", "end_pos").alias("value"))
     write_single_file(labels, out.loci_file, ["file_name", "line_no", "alt"], mode)
@@ -91,13 +97,14 @@ class PreprocessResult:
 
 def preprocess(spark: SparkSession, vcf_lines: DataFrame, reads: DataFrame,
                contigs: DataFrame, out_dir: str, tumor: str, normal: str,
-               refresh: bool = False) -> PreprocessResult:
+               refresh: bool = False, match: str = "substring",
+               prefiltered: bool = False, one_based: bool = False) -> PreprocessResult:
     """Catalogue -> loci file -> tumor/normal depth and LogR, written sorted as text.
 
     Loci on contigs absent from the dictionary are ignored. The text output
     ``logR_tumor_normal_depth.txt`` must not exist yet.
     """
-    cat = build_loci_file(spark, vcf_lines, out_dir, refresh)
+    cat = build_loci_file(spark, vcf_lines, out_dir, refresh, match, prefiltered)
     loci = read_loci_file(spark, cat.loci_file).withColumn("contig", contig_key("contig"))
     # The contig dictionary is a fixed-size header table, safe to broadcast.
     known = F.broadcast(contigs.select(contig_key("contig").alias("contig")).distinct())
@@ -107,5 +114,5 @@ def preprocess(spark: SparkSession, vcf_lines: DataFrame, reads: DataFrame,
                                     log_ratio("tumor_depth", "normal_depth").alias("log_r"),
                                     "tumor_depth", "normal_depth"))
     output = f"{out_dir.rstrip('/')}/logR_tumor_normal_depth.txt"
-    rows = write_log_ratios(result, output)
+    rows = write_log_ratios(result, output, one_based=one_based)
     return PreprocessResult(cat, output, rows, result)

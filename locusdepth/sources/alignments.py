@@ -72,3 +72,14 @@ def read_alignments(reads: DataFrame) -> DataFrame:
 def rejected_alignments(reads: DataFrame) -> DataFrame:
     """Rows whose CIGAR or bases are malformed, with the reason."""
     return _checked(reads).where(F.col("reason").isNotNull())
+
+
+def contigs_from_reads(reads: DataFrame) -> DataFrame:
+    """Contig dictionary implied by the reads when no header is at hand.
+
+    contig (as written), contig_length = the furthest aligned end seen;
+    grouped with map-side combining, so one row per contig crosses the network
+    per task.
+    """
+    return (aligned_intervals(reads, key_contigs=False)
+            .groupBy("contig").agg(F.max("end_pos").alias("contig_length")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusdepth.functions.contigs import contig_key
+from locusdepth.sources.text import numbered_lines
 
 ITEM = r"^([^:]+):([0-9]+)-([0-9]+)$"
 CAPTURE_PREFIX = "capture_"
@@ -64,3 +65,19 @@ def capture_intervals(loci_lists: DataFrame) -> DataFrame:
     capture = loci_lists.where(F.col("list_name").startswith(CAPTURE_PREFIX))
     return (read_loci(capture).where(F.col("end_pos").isNotNull())
             .select(contig_key("contig").alias("contig"), "start_pos", "end_pos"))
+
+
+def loci_from_text(spark, text: str, list_name: str = "inline") -> DataFrame:
+    """Intervals from an inline loci string such as ``"1:100-200, 1:300-310"``."""
+    lines = spark.createDataFrame([(list_name, 1, text)],
+                                  "list_name string, line_no bigint, value string")
+    return read_loci(lines)
+
+
+def read_loci_files(spark, paths) -> DataFrame:
+    """Loci text files as list rows: list_name (the file name), line_no, value.
+
+    Line numbers come from :func:`locusdepth.sources.text.numbered_lines`.
+    """
+    return numbered_lines(spark, paths).select(
+        F.col("file_name").alias("list_name"), "line_no", "value")
