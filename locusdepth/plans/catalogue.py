@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from locusdepth.functions.text import locus_label
 from locusdepth.plans.sites import loci_from_vcf

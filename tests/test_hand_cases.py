@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
 
 from builders import loci_df, read_row, reads_df, vcf_df
 from locusdepth.functions.cigar import reference_span

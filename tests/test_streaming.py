@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from builders import LOCI_SCHEMA, READS_SCHEMA, loci_df, read_row, vcf_df
+from builders import READS_SCHEMA, loci_df, read_row, vcf_df
 from locusdepth.streaming.incremental import (
     current_site_depth, stream_loci_from_vcf, stream_site_depth, streamed_loci,
 )
