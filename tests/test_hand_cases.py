@@ -147,3 +147,32 @@ def test_sex_adjustment(spark):
     assert got == {("M-T", "1"): ("M", 0.0, 0.0), ("M-T", "X"): ("M", 0.0, -1.0),
                    ("M-T", "Y"): ("M", 0.0, -1.0), ("F-T", "1"): ("F", 0.0, 0.0),
                    ("F-T", "X"): ("F", 0.0, 0.0)}
+
+
+def test_loci_item_grammar(spark):
+    from locusdepth.sources.loci import read_loci, rejected_loci
+    # Made-up loci lines covering the accepted and rejected item shapes.
+    lines = ["chr1:00100-0200, :5-9, chr1:-5-10, chr1:1-2-3, chrM", "\t1:7-7,,, x y:1-2 ,",
+             "chr1:99999999999999999999-1"]
+    df = loci_df(spark, lines, "review_000_01")
+    ok = sorted((r.line_no, r.item_no, r.contig, r.start_pos, r.end_pos)
+                for r in read_loci(df).collect())
+    assert ok == [(1, 1, "chr1", 100, 200), (1, 5, "chrM", 0, None), (2, 1, "1", 7, 7),
+                  (2, 2, "x y", 1, 2)]
+    bad = sorted((r.line_no, r.item_no, r.text) for r in rejected_loci(df).collect())
+    assert bad == [(1, 2, ":5-9"), (1, 3, "chr1:-5-10"), (1, 4, "chr1:1-2-3"),
+                   (3, 1, "chr1:99999999999999999999-1")]
+
+
+def test_catalogue_record_shapes(spark):
+    # Made-up catalogue lines: CR line ends, a short record, an empty line, a header.
+    lines = ["##x=INT", "#CHROM\tPOS", "X\t10\trs1\tAC\tA,ACC\t.\t.\tRS=1;INT\r", "Y\t5\t.\tG",
+             "", "MT\t3\t.\tt\tc\t.\t.\tGENEINFO=HINT3"]
+    df = vcf_df(spark, lines)
+    rows = sorted((r.line_no, r.contig, r.start_pos, r.end_pos, r.alt, r.info)
+                  for r in vcf.read_variants(df).collect())
+    assert rows == [(3, "X", 9, 11, "A", "RS=1;INT"), (3, "X", 9, 11, "ACC", "RS=1;INT"),
+                    (6, "MT", 2, 3, "c", "GENEINFO=HINT3")]
+    assert [r.line_no for r in vcf.drop_intronic(df).orderBy("line_no").collect()] == [2, 4, 5]
+    assert [r.line_no for r in vcf.drop_intronic_flag(df).orderBy("line_no").collect()] == [
+        1, 2, 4, 5, 6]
