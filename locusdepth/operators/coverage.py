@@ -68,13 +68,19 @@ def sample_site_depth(reads: DataFrame, sites: DataFrame, bin_size: int = SWEEP_
     position. With
     ``include_zero``, sites in such bins with depth 0 are kept too.
     """
-    ev = bin_events(reads, ["sample_id"], bin_size)
+    # Contig keys are never NULL here; saying so up front gives both uses of the
+    # events the same filter, so Spark can share one scan and shuffle for them.
+    ev = bin_events(reads.where(F.col("contig").isNotNull()), ["sample_id"], bin_size)
     part = ["sample_id", "contig", "bin"]
     # Events are summed per position (combined on the map side); markers are
     # already one per sample and site, and sort after events at equal positions.
     changes = (ev.groupBy(*part, "pos").agg(F.sum("delta").alias("delta"))
                .withColumn("kind", F.lit(_EVENT)))
-    sample_bins = ev.select(*part).distinct()
+    # The (sample, contig, bin) keys come from the summed events, so the reads
+    # are scanned and shuffled once for both (the first position of a bin
+    # always sums to a positive change, so no bin is lost by the filter, which
+    # keeps the sums and with them the shared shuffle).
+    sample_bins = changes.where(F.col("delta") != 0).select(*part).distinct()
     site_bins = sites.select("contig", bin_of("pos", bin_size).alias("bin"), "pos").distinct()
     marks = (site_bins.join(sample_bins, ["contig", "bin"])
              .select(*part, "pos", F.lit(0).cast("bigint").alias("delta"),
