@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusdepth.functions.contigs import contig_key
+from locusdepth.session import shared_dir
 from locusdepth.sources.alignments import (
     DUPLICATE, QC_FAIL, SECONDARY, SUPPLEMENTARY, UNMAPPED, has_flag,
 )
@@ -34,7 +35,10 @@ def read_flag_summary(reads: DataFrame) -> DataFrame:
                   .where(F.col("_n") > 1).select("sample_id", "_h"))
     # Decide the join from the measured candidate count: broadcasting keeps the
     # full rows from shuffling; a large candidate set falls back to a shuffle join.
-    candidates = candidates.persist()
+    # The candidates are written to the shared checkpoint folder once, so the
+    # count and the join read them instead of aggregating the table twice.
+    shared_dir(reads.sparkSession)
+    candidates = candidates.checkpoint(eager=True)
     if candidates.count() <= REPEAT_CANDIDATES_BROADCAST_ROWS:
         candidates = F.broadcast(candidates)
     suspects = hashed.join(candidates, ["sample_id", "_h"], "left_semi")

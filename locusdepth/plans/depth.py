@@ -59,6 +59,9 @@ def pileup_base_counts(reads: DataFrame, loci_lists: DataFrame) -> DataFrame:
     return out.where(positive).select("sample_id", "contig", "pos", *counts.keys())
 
 
+SAMPLE_BROADCAST_ROWS = 200_000
+
+
 def _samples(reads: DataFrame) -> DataFrame:
     return reads.select("sample_id").distinct()
 
@@ -85,7 +88,12 @@ def target_coverage(reads: DataFrame, loci_lists: DataFrame) -> DataFrame:
     overlap = F.least("end_pos", "p_end") - F.greatest("start_pos", "p_start")
     sums = (j.groupBy("sample_id", "contig", "t_start", "t_end")
             .agg(F.sum(overlap).alias("covered"), F.sum(overlap * F.col("depth")).alias("depth_sum")))
-    grid = targets.crossJoin(F.broadcast(_samples(reads)))
+    samples = _samples(reads)
+    # The sample list is a dimension (one row per sequenced specimen); it is
+    # broadcast against the targets only once its measured size allows.
+    if samples.count() <= SAMPLE_BROADCAST_ROWS:
+        samples = F.broadcast(samples)
+    grid = targets.crossJoin(samples)
     g = grid.select("sample_id", "contig", F.col("start_pos").alias("t_start"),
                     F.col("end_pos").alias("t_end"))
     out = g.join(sums, ["sample_id", "contig", "t_start", "t_end"], "left")
