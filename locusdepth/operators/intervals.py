@@ -34,11 +34,16 @@ def bins_spanned(start="start_pos", end="end_pos", bin_size: int = SWEEP_BIN) ->
 
 
 def bin_pieces(intervals: DataFrame, keys: list[str], bin_size: int) -> DataFrame:
-    """Cut non-empty intervals at bin edges: keys, contig, bin, start_pos, end_pos."""
+    """Cut non-empty intervals at bin edges: keys, contig, bin, start_pos, end_pos.
+
+    Empty intervals produce no bins. The test sits inside the explode rather
+    than in a filter before it, so an end computed from the CIGAR is
+    evaluated once per row instead of once for the filter and once more.
+    """
     b = F.col("bin")
-    return (intervals.where(F.col("end_pos") > F.col("start_pos"))
-            .select(*keys, "contig", "start_pos", "end_pos",
-                    F.explode(bins_spanned(bin_size=bin_size)).alias("bin"))
+    spanned = F.when(F.col("end_pos") > F.col("start_pos"), bins_spanned(bin_size=bin_size))
+    return (intervals
+            .select(*keys, "contig", "start_pos", "end_pos", F.explode(spanned).alias("bin"))
             .select(*keys, "contig", "bin",
                     F.greatest("start_pos", b * bin_size).alias("start_pos"),
                     F.least("end_pos", (b + 1) * bin_size).alias("end_pos")))
