@@ -25,7 +25,7 @@ def log_ratio(tumor_depth, normal_depth) -> Column:
 def integer_log_ratio(tumor_depth, normal_depth) -> Column:
     """log2 of the whole-number quotient floor(tumor / normal).
 
-    This is the ratio of the original job, kept for comparison with outputs
+    This is the legacy ratio, kept for comparison with outputs
     made by it: 3/2 gives 0.0 and 1/2 gives -Infinity.
     """
     t, n = _col(tumor_depth), _col(normal_depth)

@@ -3,7 +3,7 @@
 Each job takes ``(spark, tables_dir)``, reads the Parquet tables it needs
 from that folder and returns the result DataFrame. Jobs for one
 tumor/normal pair take the pair as keyword arguments; their defaults name
-the cohort's reference pair, the deeply sequenced patient every cohort
+the cohort's default pair, the deeply sequenced patient every cohort
 extract carries. Jobs that write files or run streams put them in a new
 folder under the session's shared folder (``spark.checkpoint.dir``) unless
 ``out_dir`` is given.
@@ -22,7 +22,7 @@ from locusdepth.sources import alignments, loci as loci_source, vcf
 from locusdepth.sources.tables import read_table, spread, table_path
 from locusdepth.streaming import incremental
 
-# The reference tumor/normal pair of the cohort.
+# The cohort's default tumor/normal pair: the deeply sequenced patient.
 DEFAULT_TUMOR = "SMP-00-00000-T1"
 DEFAULT_NORMAL = "SMP-00-00000-N"
 
@@ -59,14 +59,14 @@ def tumor_log_ratios(spark: SparkSession, tables_dir: str, tumor: str = DEFAULT_
 
 def log_ratios_integer_ratio(spark: SparkSession, tables_dir: str, tumor: str = DEFAULT_TUMOR,
                              normal: str = DEFAULT_NORMAL) -> DataFrame:
-    """Tumor LogR with the whole-number quotient of depths of the original job."""
+    """Tumor LogR with the legacy whole-number quotient of the depths."""
     return lr.tumor_log_ratios(_reads(spark, tables_dir), _loci(spark, tables_dir), tumor, normal,
                                integer_ratio=True)
 
 
 def log_ratios_as_shipped(spark: SparkSession, tables_dir: str,
                           tumor: str = DEFAULT_TUMOR) -> DataFrame:
-    """The original job: tumor reads used as both samples, integer ratio."""
+    """The legacy output: tumor reads used as both samples, integer ratio."""
     return lr.log_ratios_as_shipped(_reads(spark, tables_dir), _loci(spark, tables_dir), tumor)
 
 

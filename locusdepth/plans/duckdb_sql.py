@@ -1,4 +1,4 @@
-"""Independent DuckDB statements of what the jobs compute, used as test references.
+"""Independent DuckDB statements of what the jobs compute, used to test them.
 
 Each constant is a complete query over views named after the tables
 (``aligned_reads``, ``loci_lists``, ``vcf_lines``, ...). They use plain range

@@ -2,7 +2,7 @@
 
 The core is :func:`paired_depth`: one sweep shuffle of the two samples'
 read events with the site markers, then the ratio and a genome-order sort.
-Variants of the job (integer ratio, the original single-sample run,
+Variants of the job (integer ratio, the legacy single-sample run,
 filtered reads, catalogue masking, separate tracks, text lines) reuse it.
 """
 
@@ -32,7 +32,7 @@ def tumor_log_ratios(reads: DataFrame, loci_lists: DataFrame, tumor: str, normal
                      integer_ratio: bool = False, primary_only: bool = False) -> DataFrame:
     """Per-site depths and LogR in genome order.
 
-    ``integer_ratio`` uses the whole-number quotient of the original job;
+    ``integer_ratio`` uses the legacy whole-number quotient of the depths;
     ``primary_only`` counts only primary, non-duplicate, QC-passing reads.
     """
     ratio = integer_log_ratio if integer_ratio else log_ratio
@@ -43,7 +43,7 @@ def tumor_log_ratios(reads: DataFrame, loci_lists: DataFrame, tumor: str, normal
 
 
 def log_ratios_as_shipped(reads: DataFrame, loci_lists: DataFrame, tumor: str) -> DataFrame:
-    """The original job: tumor reads as both samples, integer ratio (0.0 everywhere)."""
+    """The legacy output: tumor reads as both samples, integer ratio (0.0 everywhere)."""
     d = paired_depth(reads, loci_lists, tumor, tumor)
     return genome_sorted(d.select("contig", "pos",
                                   integer_log_ratio("tumor_depth", "normal_depth").alias("log_r"),
