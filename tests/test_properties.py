@@ -113,3 +113,26 @@ def test_union_is_idempotent_and_exact(spark, ivs, bin_size):
         assert (s, c) != (s2, c2) or b < a2, "merged intervals neither overlap nor touch"
     bases = Counter(tuple(r) for r in expand_bases(reads, ["sample_id"], bin_size).collect())
     assert set(bases) == covered and max(bases.values(), default=1) == 1
+
+
+def test_hot_bin_depth_is_exact(spark):
+    # Made-up amplicon-like input: 30,000 reads stacked on one locus next to sparse reads.
+    from pyspark.sql import functions as F
+    hot = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, "b").otherwise("a").alias("sample_id"),
+        F.lit("1").alias("contig"), (1000 + F.col("id") % 7).alias("start_pos"),
+        (1100 + F.col("id") % 5).alias("end_pos"))
+    sparse = spark.createDataFrame([("a", "1", 5000, 5100), ("b", "1", 5050, 5060)], IV_SCHEMA)
+    reads = hot.unionByName(sparse)
+    sites = spark.createDataFrame([("1", 1000), ("1", 1006), ("1", 1100), ("1", 1104),
+                                   ("1", 5055)], "contig string, pos bigint")
+    got = {(r.contig, r.pos): (r.tumor_depth, r.normal_depth)
+           for r in paired_site_depth(reads, sites, "a", "b").collect()}
+    rows = hot.collect() + sparse.collect()
+    want = {}
+    for c, p in [("1", 1000), ("1", 1006), ("1", 1100), ("1", 1104), ("1", 5055)]:
+        t = sum(1 for r in rows if r.sample_id == "a" and r.start_pos <= p < r.end_pos)
+        n = sum(1 for r in rows if r.sample_id == "b" and r.start_pos <= p < r.end_pos)
+        if t + n:
+            want[(c, p)] = (t, n)
+    assert got == want
