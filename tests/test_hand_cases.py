@@ -176,3 +176,27 @@ def test_catalogue_record_shapes(spark):
     assert [r.line_no for r in vcf.drop_intronic(df).orderBy("line_no").collect()] == [2, 4, 5]
     assert [r.line_no for r in vcf.drop_intronic_flag(df).orderBy("line_no").collect()] == [
         1, 2, 4, 5, 6]
+
+
+def test_target_coverage_grid(spark):
+    from locusdepth.plans.depth import target_coverage
+    # Made-up reads: sample "s" covers part of the first target; "u" has only an unmapped row.
+    reads = reads_df(spark, [read_row("s", "chr1", 10, "5M"), read_row("s", "chr1", 12, "2M"),
+                             read_row("u", None, None, None, flag=4)])
+    loci = loci_df(spark, ["chr1:10-20,chr1:20-30,chr2:0-4"])
+    got = sorted((r.sample_id, r.contig, r.start_pos, r.end_pos, r.bases, r.covered, r.mean_depth)
+                 for r in target_coverage(reads, loci).collect())
+    assert got == [("s", "1", 10, 30, 20, 5, 0.35), ("s", "2", 0, 4, 4, 0, 0.0),
+                   ("u", "1", 10, 30, 20, 0, 0.0), ("u", "2", 0, 4, 4, 0, 0.0)]
+
+
+def test_reference_check_across_chunks(spark):
+    from locusdepth.plans.reference import catalogue_ref_check
+    # Made-up genome: two adjacent chunks on chr1 and a gap after them.
+    chunks = spark.createDataFrame([("chr1", 0, "ACGTACGTAC"), ("chr1", 10, "gtacgtacgt")],
+                                   "contig string, start_pos bigint, bases string")
+    lines = ["1\t9\t.\tACgt\tA\t.\t.\tX", "1\t9\t.\tACGA\tA\t.\t.\tX", "1\t20\t.\tTA\tA\t.\t.\tX",
+             "1\t3\t.\tG\tA\t.\t.\tX"]
+    got = [(r.line_no, r.status) for r in
+           catalogue_ref_check(vcf_df(spark, lines), chunks).orderBy("line_no").collect()]
+    assert got == [(1, "match"), (2, "mismatch"), (3, "no_reference"), (4, "match")]
