@@ -200,3 +200,28 @@ def test_reference_check_across_chunks(spark):
     got = [(r.line_no, r.status) for r in
            catalogue_ref_check(vcf_df(spark, lines), chunks).orderBy("line_no").collect()]
     assert got == [(1, "match"), (2, "mismatch"), (3, "no_reference"), (4, "match")]
+
+
+def test_base_counts_skip_and_match_ops(spark):
+    from locusdepth.plans.depth import pileup_base_counts
+    # Made-up read: 2 matched (=), a 3-base skip (N) that counts nowhere, 1 mismatch (X).
+    reads = reads_df(spark, [read_row("s", "chr1", 100, "2=3N1X", seq="ACn")])
+    loci = loci_df(spark, ["chr1:100-107,"])
+    got = sorted((r.pos, r.a, r.c, r.n, r["del"]) for r in pileup_base_counts(reads, loci).collect())
+    assert got == [(100, 1, 0, 0, 0), (101, 0, 1, 0, 0), (105, 0, 0, 1, 0)]
+
+
+def test_alignment_validity(spark):
+    from locusdepth.sources.alignments import read_alignments, rejected_alignments
+    # Made-up rows: valid, zero-length op, unknown op, SEQ shorter than the CIGAR says, no CIGAR.
+    rows = [read_row("s", "chr1", 5, "3M2S", seq="ACGTA", name="ok"),
+            read_row("s", "chr1", 5, "0M3M", seq="ACG", name="zero"),
+            read_row("s", "chr1", 5, "3Q", seq="ACG", name="op"),
+            read_row("s", "chr1", 5, "4M", seq="ACG", name="short"),
+            read_row("s", None, None, None, seq="ACG", flag=4, name="unmapped")]
+    df = reads_df(spark, rows)
+    ok = {(r.read_name, r.end_pos, r.aligned) for r in read_alignments(df).collect()}
+    assert ok == {("ok", 8, True), ("unmapped", None, False)}
+    bad = {(r.read_name, r.reason) for r in rejected_alignments(df).collect()}
+    assert bad == {("zero", "malformed cigar"), ("op", "malformed cigar"),
+                   ("short", "seq length differs from cigar")}
