@@ -54,3 +54,13 @@ def test_counting_reuses_join_partitioning(spark, data_root, static_plans, name)
     above = plan[:join_at]
     assert "Exchange hashpartitioning" not in above.split("HashAggregate")[-1], \
         "counting after the join must not shuffle again"
+
+
+def test_spread_only_touches_few_split_tables(spark, scratch):
+    from locusdepth.sources.tables import spread
+    path = os.path.join(scratch, "t.parquet")
+    spark.range(1000).repartition(16).write.parquet(path)
+    many = spread(spark.read.parquet(path), min_partitions=8)
+    assert "RoundRobinPartitioning" not in _plan(many)
+    few = spread(spark.read.parquet(path).coalesce(1), min_partitions=8)
+    assert "RoundRobinPartitioning" in _plan(few)
