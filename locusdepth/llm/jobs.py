@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusdepth.llm import jaccard, mixing, shards
+from locusdepth.llm import jaccard, languages, leaks, mixing, quality, shards
 from locusdepth.sources.tables import read_table
 
 
@@ -40,3 +40,27 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document, next to its source's size and target."""
     mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
     return mixed.withColumn("taken", F.col("size") * F.col("copies")).drop("copies")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surface measures of every document, whether it fails the base rules, and whether it is kept."""
+    judged = quality.judged(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *(f"measures.{m}" for m in shown),
+                         quality.base_failed(F.col("measures")).alias("base_failed"), "kept", "quality")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document that contains a benchmark passage, with the passage and how much of it is covered."""
+    return leaks.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learnt from the labelled four fifths of them.
+
+    ``held_out`` marks the fifth, chosen by a checksum of the id, that nothing was learnt from.
+    """
+    docs = (read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+            .withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))))
+    model = languages.train(docs.where("not held_out"))
+    return languages.identify(docs, model, keep=["doc_id", "held_out"])
