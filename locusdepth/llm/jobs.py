@@ -6,10 +6,13 @@ and whole texts of its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusdepth.llm import jaccard, languages, leaks, mixing, quality, shards
+from locusdepth.llm import jaccard, languages, leaks, mixing, quality, shards, tokens, warc
+from locusdepth.session import fresh_dir
 from locusdepth.sources.tables import read_table
 
 
@@ -64,3 +67,28 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))))
     model = languages.train(docs.where("not held_out"))
     return languages.identify(docs, model, keep=["doc_id", "held_out"])
+
+
+MOST_TOKENS = 1024
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 1,024 tokens.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names, unless a path is given.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, tables_dir, "documents").withColumn(
+        "n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    counted = tokens.count_tokens(docs, path, keep=["doc_id", "n_bytes"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record after the pages are written to WARC files, copies as revisits, and read back."""
+    pages = read_table(spark, tables_dir, "pages").select(
+        F.col("page_id").alias("id"), "url", F.col("html").alias("payload"))
+    path = fresh_dir(spark, "pages-warc")
+    warc.write_archive(warc.resolve_revisits(pages), path, "1970-01-01T00:00:00Z")
+    return warc.read_archive(spark, path, payloads=False).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")

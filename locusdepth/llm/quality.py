@@ -9,13 +9,11 @@ texts. A document is kept on that probability, not on passing every rule.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusdepth.llm.measures import with_measures
+from locusdepth.llm.voting import weigh
 
 #: name: (measure, divided by, votes good up to, votes bad above); in between it abstains.
 RULES = {
@@ -28,8 +26,6 @@ RULES = {
     "long words": ("word_chars", "n_words", 9.0, 12.0),
 }
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
-#: Votes expected before any is seen, as (good, bad, abstaining) counts, of good and of bad texts.
-PRIOR = {True: (20.0, 1.0, 1.0), False: (2.0, 2.0, 1.0)}
 
 
 def base_failed(measures: Column) -> Column:
@@ -46,35 +42,6 @@ def votes(measures: Column) -> Column:
     return F.concat(*(vote(*rule) for rule in RULES.values()))
 
 
-def weigh(patterns: Mapping[str, int], rounds: int = 100) -> dict[str, float]:
-    """Probability that each pattern of votes comes from a good text.
-
-    There are at most ``3 ** len(RULES)`` patterns, whatever the number of documents.
-    """
-    good = {p: (1 + p.count("g")) / (2 + p.count("g") + 4 * p.count("b")) for p in patterns}
-    for _ in range(rounds):
-        total = sum(patterns.values())
-        share = (sum(n * good[p] for p, n in patterns.items()) + 4) / (total + 5) if total else 0.8
-        chance = {}
-        for kind, prior in PRIOR.items():
-            for rule in range(len(RULES)):
-                seen = dict(zip("gb-", prior))
-                for p, n in patterns.items():
-                    seen[p[rule]] += n * (good[p] if kind else 1 - good[p])
-                of = sum(seen.values())
-                chance |= {(kind, rule, vote): n / of for vote, n in seen.items()}
-        now = {}
-        for p in patterns:
-            odds = math.log(share / (1 - share))
-            odds += sum(math.log(chance[True, i, v] / chance[False, i, v]) for i, v in enumerate(p))
-            now[p] = 1 / (1 + math.exp(-max(-700.0, min(700.0, odds))))
-        moved = max((abs(now[p] - good[p]) for p in now), default=0)
-        good = now
-        if moved < 1e-9:
-            break
-    return good
-
-
 def judged(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None, least: float = 0.5) -> DataFrame:
     """The ``keep`` columns of ``docs`` (all by default) with ``measures``, ``quality`` and ``kept``.
 

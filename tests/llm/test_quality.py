@@ -8,7 +8,7 @@ from collections import Counter
 
 import pyarrow as pa
 
-from locusdepth.llm import measures, quality
+from locusdepth.llm import measures, quality, voting
 
 SCHEMA = "doc_id long, text string, kept string, measures int"
 
@@ -39,9 +39,9 @@ def test_measures_equal_the_plain_version():
 def test_reliable_rules_outweigh_the_others():
     n = len(quality.RULES)
     clean, junk, noisy = "g" * n, "bb" + "g" * (n - 2), "g" * (n - 2) + "bg"
-    found = quality.weigh({clean: 9000, junk: 900, noisy: 60, "b" + "g" * (n - 1): 30})
+    found = voting.weigh({clean: 9000, junk: 900, noisy: 60, "b" + "g" * (n - 1): 30})
     assert found[clean] > 0.99 and found[noisy] > 0.5 and found[junk] < 0.01
-    assert quality.weigh({clean: 3})[clean] > 0.9 and quality.weigh({}) == {}
+    assert voting.weigh({clean: 3})[clean] > 0.9 and voting.weigh({}) == {}
 
 
 def test_junk_goes_and_clean_texts_stay(spark):
