@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusdepth.llm import jaccard, languages, leaks, mixing, quality, shards, tokens, warc
+from locusdepth.llm import jaccard, languages, leaks, mixing, personal, quality, shards, tokens, warc
 from locusdepth.session import fresh_dir
 from locusdepth.sources.tables import read_table
 
@@ -92,3 +92,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archive(warc.resolve_revisits(pages), path, "1970-01-01T00:00:00Z")
     return warc.read_archive(spark, path, payloads=False).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of addresses, card and phone numbers and credentials in every document."""
+    found = personal.find_personal_data(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in personal.KINDS),
+                        F.sha2(personal.listed_spans(*personal.KINDS), 256).alias("base_sha256"),
+                        personal.listed_spans(*personal.KINDS, "secret").alias("spans"))
