@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from locusdepth.llm.store import written
 
 GROUP = 64
+BROADCAST_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -84,6 +85,14 @@ def uniform(*keys: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / F.lit(float(2**53))
 
 
+def _by_source(rows: DataFrame, sources: DataFrame, count: int) -> DataFrame:
+    """``rows`` with the columns of a table of ``count`` sources, which is broadcast while that is small.
+
+    A shuffle on the source would put all rows of a large one into one task.
+    """
+    return rows.join(F.broadcast(sources) if count <= BROADCAST_SOURCES else sources, "source")
+
+
 def round_parts(rows: DataFrame, seed: int = 0) -> DataFrame:
     """(source, size, id, part) with ``part`` rounded to 0 or 1.
 
@@ -97,8 +106,8 @@ def round_parts(rows: DataFrame, seed: int = 0) -> DataFrame:
     settled = []
     while True:
         groups = rows.groupBy("source").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
-        most = groups.agg(F.max("groups")).first()[0]
-        grouped = (rows.join(groups, "source")
+        most, sources = groups.agg(F.max("groups"), F.count("*")).first()
+        grouped = (_by_source(rows, groups, sources)
                    .groupBy("source", F.pmod(F.xxhash64("key", F.lit(len(settled))), "groups").alias("group"))
                    .agg(F.sort_array(F.collect_list(F.struct("size", "key", "id", "part")), asc=False).alias("rows")))
         start = F.struct(F.slice("rows", 1, 0).alias("done"), F.col("rows")[0].alias("open"))
@@ -131,12 +140,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     targets = written(targets.select(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("source"), "source_size", "target",
         F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate")), "targets")
-    rated = (sized.withColumn("source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")))
-             .join(targets.select("source", "rate"), "source")
+    sources = targets.count()
+    named = sized.withColumn("source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")))
+    rated = (_by_source(named, targets.select("source", "rate"), sources)
              .withColumn("part", F.when(F.col("size") > 0, F.col("rate") - F.floor("rate")).otherwise(0.0)))
     rounded = round_parts(rated.where("part > 0").select("source", "size", "key", "id", "part"), seed)
     whole = rated.where("part = 0").select("source", "size", "id", "part")
-    return (whole.unionByName(rounded).join(targets, "source")
+    return (_by_source(whole.unionByName(rounded), targets, sources)
             .select(F.col("id").alias(id_col), "size", "source_size", "target",
                     (F.floor("rate") + F.col("part")).cast("int").alias("copies")))
 
