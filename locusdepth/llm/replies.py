@@ -63,18 +63,22 @@ def conversations(messages: DataFrame, id_col: str, text_col: str, scope_cols: l
     The conversation is the id of its first message, which has depth 0 and no parent.
     Sorting by conversation, depth and id gives each conversation in reply order. A
     message that quotes nothing known starts its own; a null text stays null, and a
-    null id has no conversation. Chains halve every round, so a thread a thousand
-    replies deep takes ten. Columns with the three new names are replaced.
+    null id has no conversation. Every round doubles how far up a message sees, so a
+    thread a thousand replies deep takes ten, and messages that see their top are done. Columns with the three new names are replaced.
     """
     links = written(link_replies(messages, id_col, text_col, scope_cols), "replies")
-    chains = links.select("id", "parent", F.col("parent").alias("top"), F.lit(1).alias("depth"))
+    open_rows = links.select("id", "parent", F.col("parent").alias("top"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
+    chains = open_rows
+    settled = open_rows.limit(0)
     while True:
-        above = chains.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        joined = written(chains.join(above, "top", "left"), "chains")
-        moved = joined.where("next is not null").limit(1).count()
-        chains = joined.select("id", "parent", F.coalesce("next", "top").alias("top"),
-                               (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if not moved:
+        above = chains.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"),
+                              F.col("done").alias("ends"))
+        moved = written(open_rows.join(above, "top", "left").select(
+            "id", "parent", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("ends", F.lit(True)).alias("done")), "chains")
+        settled, open_rows = settled.unionByName(moved.where("done")), moved.where("not done")
+        chains = settled.unionByName(open_rows)
+        if open_rows.isEmpty():
             break
     placed = chains.select(F.col("id").alias("_id"), F.col("parent").alias("_parent"), F.col("top").alias("_top"),
                            F.col("depth").alias("_depth"))
