@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locusdepth.operators.intervals import contig_dictionary as _contig_dictionary
 from locusdepth.plans import alleles, audit, catalogue, cohort, depth, gc, loci, preprocess as pp
 from locusdepth.plans import log_ratios as lr
-from locusdepth.plans import reference, sites
+from locusdepth.plans import loci_ratios, reference, sex, sites
 from locusdepth.session import fresh_dir
 from locusdepth.sources import alignments, loci as loci_source, vcf
 from locusdepth.sources.tables import read_table, spread, table_path
@@ -330,3 +330,25 @@ def incremental_loci_from_vcf(spark: SparkSession, tables_dir: str,
     out = out_dir or fresh_dir(spark, "loci-stream")
     incremental.stream_loci_from_vcf(spark, table_path(tables_dir, "vcf_lines"), out)
     return incremental.streamed_loci(spark, out)
+
+
+# ---- any loci, whole genome, sample checks --------------------------------------------------
+
+def loci_log_ratios(spark: SparkSession, tables_dir: str, tumor: str = DEFAULT_TUMOR,
+                    normal: str = DEFAULT_NORMAL) -> DataFrame:
+    """LogR at the covered bases of every loci list, whatever its name."""
+    return loci_ratios.loci_log_ratios(_reads(spark, tables_dir), _loci(spark, tables_dir),
+                                       _t(spark, tables_dir, "contigs"), tumor, normal)
+
+
+def genome_log_ratios(spark: SparkSession, tables_dir: str, tumor: str = DEFAULT_TUMOR,
+                      normal: str = DEFAULT_NORMAL) -> DataFrame:
+    """LogR at every covered base of the genome, for a run without loci."""
+    return loci_ratios.genome_log_ratios(_reads(spark, tables_dir), _t(spark, tables_dir, "contigs"),
+                                         tumor, normal)
+
+
+def sex_from_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sex of every sample as its depth on X and Y shows it, checked against the manifest."""
+    return sex.sex_from_reads(_reads(spark, tables_dir), _loci(spark, tables_dir),
+                              _t(spark, tables_dir, "specimens"))

@@ -14,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from locusdepth.operators.intervals import SWEEP_BIN, bin_events, bin_of
+from locusdepth.operators.intervals import SWEEP_BIN, bin_events, bin_of, depth_pieces
 
 
-_EVENT, _MARKER = 0, 1
 
 
 def _running(w):
@@ -57,39 +56,31 @@ def paired_site_depth(reads: DataFrame, sites: DataFrame, tumor: str, normal: st
             .select("contig", "pos", "tumor_depth", "normal_depth"))
 
 
-def sample_site_depth(reads: DataFrame, sites: DataFrame, bin_size: int = SWEEP_BIN,
-                      include_zero: bool = False) -> DataFrame:
-    """Depth of every sample at each site: sample_id, contig, pos, depth.
+def runs_at_targets(runs: DataFrame, targets: DataFrame) -> DataFrame:
+    """The parts of depth runs that lie on targets; both have contig, bin, start_pos, end_pos.
 
-    Sites are marked once per sample that has reads in the site's bin, found
-    by an equi-join of sites with the (sample, contig, bin) keys of the reads;
-    read events are summed per position, and the sweep then runs per
-    ``(sample, contig, bin)`` over at most one event row and one marker per
-    position. With
-    ``include_zero``, sites in such bins with depth 0 are kept too.
+    Runs and targets are cut at the same bins, so an equi-join on (contig, bin)
+    meets every overlap once and no row per site is made.
     """
-    # Contig keys are never NULL here; saying so up front gives both uses of the
-    # events the same filter, so Spark can share one scan and shuffle for them.
-    ev = bin_events(reads.where(F.col("contig").isNotNull()), ["sample_id"], bin_size)
-    part = ["sample_id", "contig", "bin"]
-    # Events are summed per position (combined on the map side); markers are
-    # already one per sample and site, and sort after events at equal positions.
-    changes = (ev.groupBy(*part, "pos").agg(F.sum("delta").alias("delta"))
-               .withColumn("kind", F.lit(_EVENT)))
-    # The (sample, contig, bin) keys come from the summed events, so the reads
-    # are scanned and shuffled once for both (the first position of a bin
-    # always sums to a positive change, so no bin is lost by the filter, which
-    # keeps the sums and with them the shared shuffle).
-    sample_bins = changes.where(F.col("delta") != 0).select(*part).distinct()
-    site_bins = sites.select("contig", bin_of("pos", bin_size).alias("bin"), "pos").distinct()
-    marks = (site_bins.join(sample_bins, ["contig", "bin"])
-             .select(*part, "pos", F.lit(0).cast("bigint").alias("delta"),
-                     F.lit(_MARKER).alias("kind")))
-    w = _running(Window.partitionBy(*part).orderBy("pos", "kind"))
-    swept = (changes.unionByName(marks)
-             .select("sample_id", "contig", "pos", "kind",
-                     F.sum("delta").over(w).cast("bigint").alias("depth")))
-    keep = F.col("kind") == _MARKER
-    if not include_zero:
-        keep = keep & (F.col("depth") > 0)
-    return swept.where(keep).select("sample_id", "contig", "pos", "depth")
+    cut = targets.select("contig", "bin", F.col("start_pos").alias("_from"), F.col("end_pos").alias("_to"))
+    return (runs.join(cut, ["contig", "bin"])
+            .where((F.col("_from") < F.col("end_pos")) & (F.col("_to") > F.col("start_pos")))
+            .withColumn("start_pos", F.greatest("start_pos", "_from"))
+            .withColumn("end_pos", F.least("end_pos", "_to")).drop("bin", "_from", "_to"))
+
+
+def run_bases(runs: DataFrame) -> DataFrame:
+    """One row per base of each run, ``pos`` in place of start_pos and end_pos."""
+    return (runs.withColumn("pos", F.explode(F.sequence("start_pos", F.col("end_pos") - 1)))
+            .drop("start_pos", "end_pos"))
+
+
+def sample_site_depth(reads: DataFrame, targets: DataFrame) -> DataFrame:
+    """Depth >= 1 of every sample at each base of the targets: sample_id, contig, pos, depth.
+
+    ``targets`` are distinct per-bin stretches (contig, bin, start_pos, end_pos),
+    as :func:`locusdepth.operators.intervals.covered_pieces` makes them. Bases are
+    expanded after the last shuffle.
+    """
+    runs = runs_at_targets(depth_pieces(reads, ["sample_id"]), targets)
+    return run_bases(runs).select("sample_id", "contig", "pos", F.col("depth").cast("bigint").alias("depth"))

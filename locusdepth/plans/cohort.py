@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusdepth.functions.ratios import log_ratio
-from locusdepth.operators.coverage import sample_site_depth
-from locusdepth.plans.sites import capture_sites
+from locusdepth.operators.coverage import run_bases, runs_at_targets
+from locusdepth.operators.intervals import bin_events
+from locusdepth.plans.sites import capture_pieces
 from locusdepth.sources.alignments import aligned_intervals
 
 
@@ -42,28 +43,40 @@ def pair_roles(pairs: DataFrame) -> DataFrame:
             .select("r.sample_id", "tumor_sample_id", "normal_sample_id", "r.is_tumor"))
 
 
-def _by_pair(depth: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Sample-level depth rows attributed to pairs as tumor or normal depth."""
+def pair_depth_runs(reads: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Runs of constant depth of both samples of every pair, within genome bins.
+
+    Read events are summed per sample and position before they are attributed to
+    the pairs, so the reads of a normal shared by two tumors are swept once.
+    Columns: tumor_sample_id, normal_sample_id, contig, bin, start_pos, end_pos,
+    tumor_depth, normal_depth; at least one depth is positive.
+    """
     t = F.col("is_tumor")
-    rows = depth.join(pair_roles(pairs), "sample_id")
-    return (rows.groupBy("tumor_sample_id", "normal_sample_id", "contig", "pos")
-            .agg(F.sum(F.when(t, F.col("depth")).otherwise(0)).alias("tumor_depth"),
-                 F.sum(F.when(~t, F.col("depth")).otherwise(0)).alias("normal_depth")))
+    part = ["tumor_sample_id", "normal_sample_id", "contig", "bin"]
+    summed = (bin_events(aligned_intervals(reads), ["sample_id"])
+              .groupBy("sample_id", "contig", "bin", "pos").agg(F.sum("delta").alias("delta"))
+              .where("delta != 0"))
+    changes = (summed.join(pair_roles(pairs), "sample_id").groupBy(*part, "pos")
+               .agg(F.sum(F.when(t, F.col("delta")).otherwise(0)).alias("t"),
+                    F.sum(F.when(~t, F.col("delta")).otherwise(0)).alias("n")))
+    order = Window.partitionBy(*part).orderBy("pos")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (changes.select(*part, F.col("pos").alias("start_pos"), F.lead("pos").over(order).alias("end_pos"),
+                           F.sum("t").over(so_far).cast("bigint").alias("tumor_depth"),
+                           F.sum("n").over(so_far).cast("bigint").alias("normal_depth"))
+            .where("tumor_depth + normal_depth > 0"))
 
 
 def cohort_log_ratios(reads: DataFrame, loci_lists: DataFrame,
                       specimens: DataFrame) -> DataFrame:
     """LogR and depths at capture sites for every tumor with a normal.
 
-    Depth is computed once per sample by the sweep and then attributed to the
-    pairs, so a normal shared by two tumors is swept once.
+    Runs of constant depth are cut to the targets and expanded to sites last.
     """
-    depth = sample_site_depth(aligned_intervals(reads), capture_sites(loci_lists))
-    per = _by_pair(depth, tumor_normal_pairs(specimens))
-    return per.select("tumor_sample_id", "normal_sample_id", "contig", "pos",
-                      log_ratio("tumor_depth", "normal_depth").alias("log_r"),
-                      F.col("tumor_depth").cast("bigint").alias("tumor_depth"),
-                      F.col("normal_depth").cast("bigint").alias("normal_depth"))
+    runs = pair_depth_runs(reads, tumor_normal_pairs(specimens))
+    return run_bases(runs_at_targets(runs, capture_pieces(loci_lists))).select(
+        "tumor_sample_id", "normal_sample_id", "contig", "pos",
+        log_ratio("tumor_depth", "normal_depth").alias("log_r"), "tumor_depth", "normal_depth")
 
 
 def patient_sex(specimens: DataFrame) -> DataFrame:
@@ -94,6 +107,6 @@ def sex_adjusted_log_ratios(reads: DataFrame, loci_lists: DataFrame,
     j = lr.join(sexes, "tumor_sample_id", "left")
     sex_chrom = F.col("contig").isin("X", "Y")
     adjusted = F.when((F.col("sex") == "M") & sex_chrom, F.col("log_r") - 1.0).otherwise(F.col("log_r"))
-    return (j.where(~((F.col("sex") == "F") & (F.col("contig") == "Y")))
+    return (j.where(~F.coalesce((F.col("sex") == "F") & (F.col("contig") == "Y"), F.lit(False)))
             .select("tumor_sample_id", "normal_sample_id", "sex", "contig", "pos", "log_r",
                     adjusted.alias("adjusted_log_r"), "tumor_depth", "normal_depth"))

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusdepth.functions.cigar import MATCH_OPS, reference_span
 from locusdepth.functions.contigs import contig_key
-from locusdepth.operators.coverage import sample_site_depth
+from locusdepth.operators.coverage import runs_at_targets, sample_site_depth
 from locusdepth.operators.intervals import (
     SWEEP_BIN, bin_of, bin_pieces, coverage_runs, covered_pieces, depth_pieces,
 )
 from locusdepth.operators.pileup import base_at_site, overlap_join, read_blocks
-from locusdepth.plans.sites import capture_sites, capture_targets
+from locusdepth.plans.sites import capture_pieces, capture_sites, capture_targets
 from locusdepth.sources.alignments import aligned_intervals, is_aligned
 
 
@@ -31,7 +30,7 @@ def pileup(reads: DataFrame, loci_lists: DataFrame) -> DataFrame:
 
 def site_depth(reads: DataFrame, loci_lists: DataFrame) -> DataFrame:
     """Depth >= 1 of every sample at every capture site: sample_id, contig, pos, depth."""
-    return sample_site_depth(aligned_intervals(reads), capture_sites(loci_lists))
+    return sample_site_depth(aligned_intervals(reads), capture_pieces(loci_lists))
 
 
 def coverage_runs_by_sample(reads: DataFrame) -> DataFrame:
@@ -109,15 +108,17 @@ def depth_quantiles(reads: DataFrame, loci_lists: DataFrame,
                     quantiles=(0.1, 0.5, 0.9)) -> DataFrame:
     """Per sample depth percentiles over all capture sites, zeros included.
 
-    Computed exactly from a per-sample depth histogram: the histogram has one
+    Computed exactly from a per-sample depth histogram, in which each run of equal
+    depth counts with its length, so no row per site is made. The histogram has one
     row per distinct depth value, so the ranking window is small whatever the
     number of sites. Columns: sample_id, p10, p50, p90 (for the default
     quantiles).
     """
-    sites = capture_sites(loci_lists)
-    n_sites = sites.count()
-    depth = sample_site_depth(aligned_intervals(reads), sites)
-    hist = depth.groupBy("sample_id", "depth").agg(F.count(F.lit(1)).alias("n"))
+    targets = capture_pieces(loci_lists)
+    bases = F.sum(F.col("end_pos") - F.col("start_pos"))
+    n_sites = targets.agg(bases.alias("n")).first()["n"] or 0
+    runs = runs_at_targets(depth_pieces(aligned_intervals(reads), ["sample_id"]), targets)
+    hist = runs.groupBy("sample_id", F.col("depth").cast("bigint").alias("depth")).agg(bases.alias("n"))
     covered = hist.groupBy("sample_id").agg(F.sum("n").alias("covered"))
     zeros = (_samples(reads).join(covered, "sample_id", "left")
              .select("sample_id", F.lit(0).cast("bigint").alias("depth"),
@@ -152,23 +153,29 @@ def reads_overlapping_loci(reads: DataFrame, loci_lists: DataFrame,
                            bin_size: int = SWEEP_BIN) -> DataFrame:
     """Alignment rows (all columns, repeats kept) touching at least one capture base.
 
-    Each read is keyed by the bin of its start only, and the merged target
-    pieces are listed under every bin from which a read could reach them, so
-    a left-semi join keeps each read row once. How far back to list a piece
-    follows from the longest aligned span, measured first.
+    A read is keyed by the bin in which it starts, with bins of the smallest of
+    five sizes that its aligned span fits in, so it reaches one bin further at
+    most. Merged target pieces are listed under their own and the previous bin
+    of every size, ten rows each however long the longest read is, and a
+    left-semi join keeps each read row once. Reads that cover no base, such as
+    fully clipped ones, touch nothing.
     """
-    span = F.col("start_pos") + reference_span("cigar")
-    aligned = reads.where(is_aligned()).withColumn("_end", span)
-    longest = aligned.agg(F.max(F.col("_end") - F.col("start_pos")).alias("m")).first()["m"] or 0
-    reach = max(1, math.ceil(longest / bin_size))
+    end = F.col("start_pos") + reference_span("cigar")
+    sizes = [bin_size * 16 ** level for level in range(5)]
+    span = F.col("_end") - F.col("start_pos")
+    fits = F.lit(sizes[-1])
+    for size in reversed(sizes[:-1]):
+        fits = F.when(span <= size, size).otherwise(fits)
+    keyed = (reads.where(is_aligned()).withColumn("_end", end).where("_end > start_pos")
+             .withColumn("_contig", contig_key("contig")).withColumn("_size", fits)
+             .withColumn("_bin", F.floor(F.col("start_pos") / F.col("_size")).cast("bigint")))
     pieces = bin_pieces(capture_targets(loci_lists), [], bin_size)
-    listed = pieces.select(
-        F.col("contig").alias("_contig"), F.col("start_pos").alias("_p_start"),
-        F.col("end_pos").alias("_p_end"),
-        F.explode(F.sequence(F.col("bin") - reach, F.col("bin"))).alias("_bin"))
-    keyed = (aligned.withColumn("_contig", contig_key("contig"))
-             .withColumn("_bin", bin_of("start_pos", bin_size)))
-    cond = ((keyed["_contig"] == listed["_contig"]) & (keyed["_bin"] == listed["_bin"])
+    under = F.array(*(F.struct(F.lit(size).alias("size"), (bin_of("start_pos", size) - back).alias("bin"))
+                      for size in sizes for back in (0, 1)))
+    listed = pieces.select(F.col("contig").alias("_contig"), F.col("start_pos").alias("_p_start"),
+                           F.col("end_pos").alias("_p_end"), F.explode(under).alias("_at"))
+    cond = ((keyed["_contig"] == listed["_contig"]) & (keyed["_size"] == listed["_at.size"])
+            & (keyed["_bin"] == listed["_at.bin"])
             & (listed["_p_start"] < keyed["_end"]) & (listed["_p_end"] > keyed["start_pos"]))
     hit = keyed.join(listed, cond, "left_semi")
     return hit.select(*reads.columns)

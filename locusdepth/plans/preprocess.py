@@ -2,11 +2,13 @@
 
 Outputs are reused on a rerun when they are complete (their ``_SUCCESS``
 marker exists) unless ``refresh`` is asked, so an interrupted run restarts
-without redoing finished steps.
+without redoing finished steps. What an interrupted run left unfinished is
+renamed, never deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from locusdepth.functions.text import locus_label
 from locusdepth.operators.coverage import paired_site_depth
 from locusdepth.operators.intervals import interval_bases
 from locusdepth.operators.order import genome_sorted
+from locusdepth.session import fresh_dir
 from locusdepth.sinks.text import write_lines_by_file, write_log_ratios, write_single_file
 from locusdepth.sources.alignments import aligned_intervals
 from locusdepth.sources.loci import read_loci
@@ -26,12 +29,30 @@ from locusdepth.sources.vcf import (
 )
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark output folder was fully committed (has ``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return bool(p.getFileSystem(conf).exists(p))
+    filesystem, marker = _hadoop_path(spark, path.rstrip("/") + "/_SUCCESS")
+    return bool(filesystem.exists(marker))
+
+
+def needs_writing(spark: SparkSession, path: str, refresh: bool = False) -> bool:
+    """False for a complete output; otherwise ``path`` is free to write afterwards.
+
+    An unfinished output, or one to refresh, moves to ``<path>.replaced-<id>``.
+    """
+    if is_complete(spark, path) and not refresh:
+        return False
+    filesystem, old = _hadoop_path(spark, path)
+    if filesystem.exists(old):
+        aside = _hadoop_path(spark, f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")[1]
+        if not filesystem.rename(old, aside):
+            raise OSError(f"cannot rename the unfinished output {path}")
+    return True
 
 
 @dataclass
@@ -56,26 +77,30 @@ def build_loci_file(spark: SparkSession, vcf_lines: DataFrame, out_dir: str,
     * ``filtered_catalogue.parquet``: the same lines with their keys, reused on reruns.
     * ``quarantine.parquet``: records with fewer than eight fields.
     * ``loci.txt/``: one ``<contig>:<start>-<end>,`` line per record allele, one part file.
+
+    Each output is reused or written by its own completion marker. The default
+    filter writes into ``out_dir`` itself, the others into a folder of their own there.
     """
-    base = out_dir.rstrip("/")
+    kind = "prefiltered" if prefiltered else match
+    base = out_dir.rstrip("/") + ("" if kind == "substring" else f"/{kind}")
     out = CatalogueOutputs(f"{base}/filtered_catalogue", f"{base}/filtered_catalogue.parquet",
                            f"{base}/quarantine.parquet", f"{base}/loci.txt", False)
-    mode = "overwrite"
-    if not refresh and is_complete(spark, out.loci_file):
-        out.reused = True
-        return out
-    if refresh or not is_complete(spark, out.filtered_table):
+    if needs_writing(spark, out.filtered_table, refresh):
         kept = (vcf_lines if prefiltered
                 else drop_intronic_flag(vcf_lines) if match == "flag"
                 else drop_intronic(vcf_lines))
-        kept.write.mode(mode).parquet(out.filtered_table)
-        write_lines_by_file(spark.read.parquet(out.filtered_table), out.filtered_text, mode)
-        rejected_records(vcf_lines).write.mode(mode).parquet(out.quarantine)
+        kept.write.parquet(out.filtered_table)
     kept = spark.read.parquet(out.filtered_table)
-    labels = read_variants(kept).select(
-        "file_name", "line_no", "alt",
-        locus_label("contig", "start_pos", "end_pos").alias("value"))
-    write_single_file(labels, out.loci_file, ["file_name", "line_no", "alt"], mode)
+    if needs_writing(spark, out.filtered_text, refresh):
+        write_lines_by_file(kept, out.filtered_text)
+    if needs_writing(spark, out.quarantine, refresh):
+        rejected_records(vcf_lines).write.parquet(out.quarantine)
+    out.reused = not needs_writing(spark, out.loci_file, refresh)
+    if not out.reused:
+        labels = read_variants(kept).select(
+            "file_name", "line_no", "alt",
+            locus_label("contig", "start_pos", "end_pos").alias("value"))
+        write_single_file(labels, out.loci_file, ["file_name", "line_no", "alt"])
     return out
 
 
@@ -102,17 +127,22 @@ def preprocess(spark: SparkSession, vcf_lines: DataFrame, reads: DataFrame,
     """Catalogue -> loci file -> tumor/normal depth and LogR, written sorted as text.
 
     Loci on contigs absent from the dictionary are ignored. The text output
-    ``logR_tumor_normal_depth.txt`` must not exist yet.
+    ``logR_tumor_normal_depth.txt`` must not exist yet, unless an interrupted run
+    left it unfinished. The result is computed once, kept in the shared
+    checkpoint folder, and both written and returned from there.
     """
+    output = f"{out_dir.rstrip('/')}/logR_tumor_normal_depth.txt"
+    if not needs_writing(spark, output):
+        raise FileExistsError(f"{output} is complete already")
     cat = build_loci_file(spark, vcf_lines, out_dir, refresh, match, prefiltered)
     loci = read_loci_file(spark, cat.loci_file).withColumn("contig", contig_key("contig"))
     # The contig dictionary is a fixed-size header table, safe to broadcast.
     known = F.broadcast(contigs.select(contig_key("contig").alias("contig")).distinct())
     sites = interval_bases(loci.join(known, "contig", "left_semi"), [])
     d = paired_site_depth(aligned_intervals(reads), sites, tumor, normal)
-    result = genome_sorted(d.select("contig", "pos",
-                                    log_ratio("tumor_depth", "normal_depth").alias("log_r"),
-                                    "tumor_depth", "normal_depth"))
-    output = f"{out_dir.rstrip('/')}/logR_tumor_normal_depth.txt"
+    table = fresh_dir(spark, "log-ratios")
+    d.select("contig", "pos", log_ratio("tumor_depth", "normal_depth").alias("log_r"),
+             "tumor_depth", "normal_depth").write.parquet(table)
+    result = genome_sorted(spark.read.parquet(table))
     rows = write_log_ratios(result, output, one_based=one_based)
     return PreprocessResult(cat, output, rows, result)

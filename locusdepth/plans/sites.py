@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusdepth.functions.contigs import contig_key
-from locusdepth.operators.intervals import interval_bases, union_intervals
+from locusdepth.operators.intervals import covered_pieces, interval_bases, union_intervals
 from locusdepth.sources.loci import capture_intervals
 from locusdepth.sources.vcf import catalogue_records, drop_intronic, read_variants
 
@@ -21,6 +21,11 @@ def capture_sites(loci_lists: DataFrame) -> DataFrame:
     return capture_site_rows(loci_lists).distinct()
 
 
+def capture_pieces(loci_lists: DataFrame) -> DataFrame:
+    """Capture targets without overlaps, cut at genome bins: contig (key), bin, start_pos, end_pos."""
+    return covered_pieces(capture_intervals(loci_lists), [])
+
+
 def capture_targets(loci_lists: DataFrame) -> DataFrame:
     """Merged capture targets: contig (key), start_pos, end_pos."""
     return union_intervals(capture_intervals(loci_lists), [])

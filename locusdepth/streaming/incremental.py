@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from locusdepth.functions.text import locus_label
 from locusdepth.operators.coverage import sample_site_depth
-from locusdepth.plans.sites import capture_sites, loci_from_vcf
+from locusdepth.plans.sites import capture_pieces, loci_from_vcf
 from locusdepth.session import shared_dir
 from locusdepth.sources.alignments import aligned_intervals
 
@@ -57,13 +57,13 @@ def stream_site_depth(spark: SparkSession, reads_path: str, loci_lists: DataFram
     ``available_now``).
     """
     base = out_dir.rstrip("/")
-    # The static site table is computed once and kept in the shared checkpoint
+    # The static target table is computed once and kept in the shared checkpoint
     # folder, so batches read it instead of parsing the loci lists again.
     shared_dir(spark)
-    sites = capture_sites(loci_lists).checkpoint(eager=True)
+    targets = capture_pieces(loci_lists).checkpoint(eager=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        d = sample_site_depth(aligned_intervals(batch), sites)
+        d = sample_site_depth(aligned_intervals(batch), targets)
         d.write.mode("overwrite").parquet(f"{base}/depth_batches/batch_id={batch_id}")
 
     return _run(_stream(spark, reads_path, files_per_batch), handle, f"{base}/checkpoint",
