@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from locusdepth.operators.intervals import contig_dictionary as _contig_dictionary
-from locusdepth.plans import alleles, audit, catalogue, cohort, depth, gc, loci, preprocess as pp
+from locusdepth.plans import alleles, audit, catalogue, cohort, depth, duplicates, gc, loci, normals
+from locusdepth.plans import preprocess as pp
 from locusdepth.plans import log_ratios as lr
 from locusdepth.plans import loci_ratios, reference, sex, sites
 from locusdepth.session import fresh_dir
@@ -352,3 +353,20 @@ def sex_from_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sex of every sample as its depth on X and Y shows it, checked against the manifest."""
     return sex.sex_from_reads(_reads(spark, tables_dir), _loci(spark, tables_dir),
                               _t(spark, tables_dir, "specimens"))
+
+
+def closest_normal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The normal whose alleles agree best with each tumor's, to find swapped specimens."""
+    return normals.closest_normal(_spread_reads(spark, tables_dir), _vcf(spark, tables_dir),
+                                  _t(spark, tables_dir, "specimens"))
+
+
+def unmatched_log_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LogR against the pooled normals for tumors without a sequenced normal of their own."""
+    return normals.unmatched_log_ratios(_reads(spark, tables_dir), _loci(spark, tables_dir),
+                                        _t(spark, tables_dir, "specimens"))
+
+
+def mark_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fragments are PCR copies of a better one, by position."""
+    return duplicates.mark_duplicates(_spread_reads(spark, tables_dir), _t(spark, tables_dir, "read_groups"))

@@ -728,6 +728,75 @@ FROM lr, fit
 """
 
 
+MARK_DUPLICATES = f"""
+WITH counting AS (
+  SELECT DISTINCT * FROM aligned_reads
+  WHERE contig IS NOT NULL AND start_pos IS NOT NULL AND cigar IS NOT NULL
+    AND flag & 4 = 0 AND flag & 256 = 0 AND flag & 2048 = 0
+), ends AS (
+  SELECT sample_id, read_group, read_name, contig, flag & 16 AS strand,
+         CASE WHEN flag & 16 = 0
+              THEN start_pos - {_span("regexp_extract(cigar, '^([0-9]+[SH])+')", 'SH')}
+              ELSE start_pos + {_span('cigar', 'MDN=X')}
+                   + {_span("regexp_extract(cigar, '([0-9]+[SH])+$')", 'SH')} END AS outer_pos,
+         coalesce(list_sum(list_transform(string_split(qual, ''), lambda c: ord(c) - 33)), 0) AS quality
+  FROM counting
+), fragments AS (
+  SELECT sample_id, read_group, read_name, sum(quality) AS quality,
+         list_sort(list(DISTINCT contig || ' ' || strand || ' ' || outer_pos)) AS ends
+  FROM ends GROUP BY ALL
+)
+SELECT f.sample_id, f.read_group, f.read_name,
+       row_number() OVER (PARTITION BY f.sample_id, g.library, f.ends
+                          ORDER BY f.quality DESC, f.read_group, f.read_name) > 1 AS duplicate
+FROM fragments f LEFT JOIN read_groups g ON g.read_group = f.read_group
+"""
+
+CLOSEST_NORMAL = _with(PAIRS) + f"""
+, baf AS (SELECT * FROM ({COHORT_ALLELE_FREQUENCY}) WHERE baf IS NOT NULL
+), d AS (
+  SELECT t.sample_id AS t, n.sample_id AS n, count(*) AS shared, avg(abs(a.baf - b.baf)) AS distance,
+         t.patient_id = n.patient_id AS same
+  FROM kinds t JOIN baf a ON a.sample_id = t.sample_id
+  JOIN baf b ON b.contig = a.contig AND b.pos = a.pos AND b.ref = a.ref AND b.alt = a.alt
+  JOIN kinds n ON n.sample_id = b.sample_id
+  WHERE t.k = 'tumor' AND n.k = 'normal'
+  GROUP BY t.sample_id, n.sample_id, t.patient_id, n.patient_id HAVING count(*) >= 20
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY t ORDER BY n) AS r
+  FROM (SELECT *, min(distance) OVER (PARTITION BY t) AS least FROM d) WHERE distance - least < 1e-9
+)
+SELECT k.sample_id AS tumor_sample_id, n AS closest_sample_id, shared, distance, same AS same_patient
+FROM kinds k LEFT JOIN best ON best.t = k.sample_id AND r = 1 WHERE k.k = 'tumor'
+"""
+
+UNMATCHED_LOG_RATIOS = _with(LOCI_ITEMS, CAPTURE_SITES, READS, PAIRS) + f"""
+, sequenced AS (SELECT DISTINCT sample_id FROM reads
+), pool AS (SELECT DISTINCT sample_id FROM kinds WHERE k = 'normal' AND sample_id IN (FROM sequenced)
+), alone AS (
+  SELECT tumor_sample_id FROM pairs
+  WHERE tumor_sample_id IN (FROM sequenced)
+    AND (normal_sample_id IS NULL OR normal_sample_id NOT IN (FROM sequenced))
+), depth AS (
+  SELECT r.sample_id, s.contig, s.pos, count(*) AS depth
+  FROM capture_sites s JOIN reads r ON r.contig = s.contig AND s.pos >= r.start_pos AND s.pos < r.end_pos
+  GROUP BY ALL
+), pooled AS (SELECT contig, pos, sum(depth) AS depth FROM depth WHERE sample_id IN (FROM pool) GROUP BY ALL
+), grid AS (
+  SELECT tumor_sample_id, contig, pos FROM alone, pooled
+  UNION SELECT sample_id, contig, pos FROM depth WHERE sample_id IN (FROM alone)
+), d AS (
+  SELECT g.*, CAST(coalesce(t.depth, 0) AS BIGINT) AS tumor_depth,
+         CASE WHEN p.depth IS NULL THEN 0.0 ELSE p.depth / (SELECT count(*) FROM pool) END AS normal_depth
+  FROM grid g LEFT JOIN pooled p ON p.contig = g.contig AND p.pos = g.pos
+  LEFT JOIN depth t ON t.sample_id = g.tumor_sample_id AND t.contig = g.contig AND t.pos = g.pos
+)
+SELECT tumor_sample_id, contig, pos, {_log_r('tumor_depth', 'normal_depth')} AS log_r, tumor_depth,
+       CAST(normal_depth AS DOUBLE) AS normal_depth
+FROM d
+"""
+
+
 def statements() -> dict[str, str]:
     """Every reference statement by job name."""
     return {name.lower(): sql for name, sql in globals().items()
