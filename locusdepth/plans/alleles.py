@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from locusdepth.functions.cigar import MATCH_OPS
 from locusdepth.functions.ratios import log_ratio
 from locusdepth.operators.order import genome_sorted
-from locusdepth.operators.pileup import base_at_site, overlap_join, read_blocks
+from locusdepth.operators.pileup import base_at_site, block_site_join, read_blocks, site_keys
 from locusdepth.plans.cohort import pair_roles, tumor_normal_pairs
 from locusdepth.plans.sites import snv_first_alleles, snv_site_alleles
 
@@ -28,7 +28,7 @@ def _allele_tallies(pairs: DataFrame, *group: str) -> DataFrame:
     base = F.col("base")
     is_ref = base == F.upper("ref")
     is_alt = F.array_contains(F.split(F.upper("alt"), ",", -1), base)
-    return (pairs.groupBy("contig", "bin", "pos", *group)
+    return (pairs.groupBy(*site_keys(pairs), *group)
             .agg(F.count_if(base.isNotNull()).alias("bases"),
                  F.count_if(is_ref).alias("ref_count"),
                  F.count_if(is_alt & base.isNotNull()).alias("alt_count"),
@@ -45,7 +45,7 @@ def allele_frequency(reads: DataFrame, vcf_lines: DataFrame,
     if samples is not None:
         reads = reads.where(F.col("sample_id").isin(*samples))
     blocks = read_blocks(reads, ops=MATCH_OPS)
-    pairs = (overlap_join(blocks, snv_site_alleles(vcf_lines), co_partition=True)
+    pairs = (block_site_join(blocks, snv_site_alleles(vcf_lines))
              .withColumn("base", base_at_site()))
     t = _allele_tallies(pairs, "ref", "alt", "sample_id").where(F.col("bases") > 0)
     return t.select("sample_id", "contig", "pos", "ref", "alt",
@@ -57,7 +57,7 @@ def allele_frequency(reads: DataFrame, vcf_lines: DataFrame,
 def _site_measures(reads: DataFrame, vcf_lines: DataFrame) -> DataFrame:
     """Per sample and SNV site: depth (all covering reads), ref and alt base counts."""
     blocks = read_blocks(reads)
-    pairs = (overlap_join(blocks, snv_first_alleles(vcf_lines), co_partition=True)
+    pairs = (block_site_join(blocks, snv_first_alleles(vcf_lines))
              .withColumn("base", base_at_site()))
     return _allele_tallies(pairs, "ref", "alt", "sample_id")
 
@@ -71,7 +71,7 @@ def copy_number_inputs(reads: DataFrame, vcf_lines: DataFrame, tumor: str,
     def pick(c, who):
         return F.sum(F.when(s == who, F.col(c)).otherwise(0))
 
-    per_site = (m.groupBy("contig", "bin", "pos")
+    per_site = (m.groupBy(*site_keys(m))
                 .agg(pick("depth", tumor).alias("td"), pick("depth", normal).alias("nd"),
                      pick("ref_count", tumor).alias("tr"), pick("alt_count", tumor).alias("ta"),
                      pick("ref_count", normal).alias("nr"), pick("alt_count", normal).alias("na")))

@@ -11,7 +11,8 @@ from locusdepth.functions.contigs import strip_chr
 from locusdepth.operators.order import genome_sorted, with_genome_ordinal
 from locusdepth.operators.pileup import overlap_join
 from locusdepth.operators.coverage import paired_site_depth
-from locusdepth.plans import log_ratios as lr
+from locusdepth.plans import alleles, log_ratios as lr
+from locusdepth.plans.depth import pileup_base_counts
 from locusdepth.sources import vcf
 
 T, N = "tumor", "normal"
@@ -225,3 +226,40 @@ def test_alignment_validity(spark):
     bad = {(r.read_name, r.reason) for r in rejected_alignments(df).collect()}
     assert bad == {("zero", "malformed cigar"), ("op", "malformed cigar"),
                    ("short", "seq length differs from cigar")}
+
+
+def _counts(spark, reads, loci):
+    return {(r.sample_id, r.pos): (r.a, r.c, r.g, r.t, r["del"])
+            for r in pileup_base_counts(reads, loci_df(spark, loci)).collect()}
+
+
+def test_base_counts_of_long_reads_and_a_deep_locus(spark):
+    long = "ACGT" * 30_000
+    rows = [read_row("long", "1", 3, "60000M2D60000M", seq=long)] * 2
+    deep = reads_df(spark, [read_row("deep", "1", 100, "2M", seq="GT")]).crossJoin(spark.range(200_000)).drop("id")
+    reads = reads_df(spark, rows).unionByName(deep)
+    want = {("long", 100): (0, 2, 0, 0, 0), ("deep", 100): (0, 0, 200_000, 0, 0), ("long", 60_003): (0, 0, 0, 0, 2),
+            ("long", 60_005): (2, 0, 0, 0, 0), ("long", 120_004): (0, 0, 0, 2, 0)}
+    loci = ["1:100-101", "1:60003-60004", "1:60005-60006", "1:120004-120006"]
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    before = spark.conf.get(setting)
+    try:
+        for forced in ("true", "false"):
+            spark.conf.set(setting, forced)
+            assert _counts(spark, reads, loci) == want
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_allele_frequencies_and_copy_number_inputs(spark):
+    lines = ["1\t11\t.\tA\tG,T\t.\t.\t.", "1\t11\t.\ta\tC\t.\t.\t.", "1\t12\t.\tC\tT\t.\t.\t."]
+    reads = reads_df(spark, [
+        read_row(T, "chr1", 9, "4M", "CAcG"), read_row(T, "chr1", 9, "4M", "CGTG"),
+        read_row(T, "chr1", 9, "1M2D1M", "CG"), read_row(T, "chr1", 10, "1M", "N"),
+        read_row(N, "chr1", 10, "1M", "t"), read_row(N, "chr1", 11, "1M")])
+    got = {tuple(r) for r in alleles.allele_frequency(reads, vcf_df(spark, lines)).collect()}
+    assert got == {
+        (T, "1", 10, "A", "G,T", 1, 1, 0.5), (T, "1", 10, "a", "C", 1, 0, 0.0), (T, "1", 11, "C", "T", 1, 1, 0.5),
+        (N, "1", 10, "A", "G,T", 0, 1, 1.0), (N, "1", 10, "a", "C", 0, 0, None)}
+    inputs = {r.pos: r.tumor_log_r for r in alleles.copy_number_inputs(reads, vcf_df(spark, lines), T, N).collect()}
+    assert inputs[10] == 2.0 and math.isclose(inputs[11], math.log2(3))
