@@ -20,6 +20,7 @@ from locusdepth.functions.text import locus_label
 from locusdepth.operators.coverage import paired_site_depth
 from locusdepth.operators.intervals import interval_bases
 from locusdepth.operators.order import genome_sorted
+from locusdepth.plans.loci_ratios import genome_log_ratios, loci_log_ratios
 from locusdepth.session import fresh_dir
 from locusdepth.sinks.text import write_lines_by_file, write_log_ratios, write_single_file
 from locusdepth.sources.alignments import aligned_intervals
@@ -114,35 +115,51 @@ def read_loci_file(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class PreprocessResult:
-    catalogue: CatalogueOutputs
+    catalogue: CatalogueOutputs | None
     output: str
     rows: int
     log_ratios: DataFrame
 
 
-def preprocess(spark: SparkSession, vcf_lines: DataFrame, reads: DataFrame,
+def _at_catalogue(reads: DataFrame, contigs: DataFrame, loci_file: str, tumor: str, normal: str) -> DataFrame:
+    loci = read_loci_file(reads.sparkSession, loci_file).withColumn("contig", contig_key("contig"))
+    # The contig dictionary is a fixed-size header table, safe to broadcast.
+    known = F.broadcast(contigs.select(contig_key("contig").alias("contig")).distinct())
+    sites = interval_bases(loci.join(known, "contig", "left_semi"), [])
+    return (paired_site_depth(aligned_intervals(reads), sites, tumor, normal)
+            .withColumn("log_r", log_ratio("tumor_depth", "normal_depth")))
+
+
+def preprocess(spark: SparkSession, vcf_lines: DataFrame | None, reads: DataFrame,
                contigs: DataFrame, out_dir: str, tumor: str, normal: str,
                refresh: bool = False, match: str = "substring",
-               prefiltered: bool = False, one_based: bool = False) -> PreprocessResult:
+               prefiltered: bool = False, one_based: bool = False,
+               loci_lists: DataFrame | None = None) -> PreprocessResult:
     """Catalogue -> loci file -> tumor/normal depth and LogR, written sorted as text.
 
+    Without a catalogue (``vcf_lines=None``) LogR is computed at the bases of
+    ``loci_lists``, each base once, or over the whole genome without those either.
+
     Loci on contigs absent from the dictionary are ignored. The text output
     ``logR_tumor_normal_depth.txt`` must not exist yet, unless an interrupted run
     left it unfinished. The result is computed once, kept in the shared
     checkpoint folder, and both written and returned from there.
     """
+    if vcf_lines is not None and loci_lists is not None:
+        raise ValueError("give a catalogue or loci lists, not both")
     output = f"{out_dir.rstrip('/')}/logR_tumor_normal_depth.txt"
     if not needs_writing(spark, output):
         raise FileExistsError(f"{output} is complete already")
-    cat = build_loci_file(spark, vcf_lines, out_dir, refresh, match, prefiltered)
-    loci = read_loci_file(spark, cat.loci_file).withColumn("contig", contig_key("contig"))
-    # The contig dictionary is a fixed-size header table, safe to broadcast.
-    known = F.broadcast(contigs.select(contig_key("contig").alias("contig")).distinct())
-    sites = interval_bases(loci.join(known, "contig", "left_semi"), [])
-    d = paired_site_depth(aligned_intervals(reads), sites, tumor, normal)
+    cat = None
+    if vcf_lines is not None:
+        cat = build_loci_file(spark, vcf_lines, out_dir, refresh, match, prefiltered)
+        d = _at_catalogue(reads, contigs, cat.loci_file, tumor, normal)
+    elif loci_lists is not None:
+        d = loci_log_ratios(reads, loci_lists.withColumn("list_name", F.lit("loci")), contigs, tumor, normal)
+    else:
+        d = genome_log_ratios(reads, contigs, tumor, normal)
     table = fresh_dir(spark, "log-ratios")
-    d.select("contig", "pos", log_ratio("tumor_depth", "normal_depth").alias("log_r"),
-             "tumor_depth", "normal_depth").write.parquet(table)
+    d.select("contig", "pos", "log_r", "tumor_depth", "normal_depth").write.parquet(table)
     result = genome_sorted(spark.read.parquet(table))
     rows = write_log_ratios(result, output, one_based=one_based)
     return PreprocessResult(cat, output, rows, result)

@@ -6,7 +6,8 @@ same sweep and parsing plans as the batch jobs apply to it. Each batch
 writes its result under ``batch_id=<n>`` with overwrite, so a batch replayed
 after a failure replaces its own output instead of adding to it, and the
 checkpoint records which batches are done. Depth is additive over disjoint
-sets of reads, so the current depth table is the sum over batch outputs.
+sets of reads, so the current depth table is the sum over batch outputs. Every few
+batches that sum is written as a table of its own, which replaces them for readers.
 """
 
 from __future__ import annotations
@@ -47,13 +48,38 @@ def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True)
     return query
 
 
+def _merged_through(spark: SparkSession, base: str, before: int | None = None) -> int | None:
+    """The last batch covered by a complete merged depth table (below ``before``, if given)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{base}/depth_merged")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    found = [int(s.getPath().getName().removeprefix("through-")) for s in fs.listStatus(folder)
+             if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return max((n for n in found if before is None or n < before), default=None)
+
+
+def _summed_depth(spark: SparkSession, base: str, merged: int | None) -> DataFrame:
+    """A merged table and the batches after it, summed."""
+    columns = ["sample_id", "contig", "pos", "depth"]
+    rows = spark.read.parquet(f"{base}/depth_batches")
+    if merged is not None:
+        rows = (rows.where(F.col("batch_id") > merged).select(*columns)
+                .unionByName(spark.read.parquet(f"{base}/depth_merged/through-{merged}")))
+    return (rows.groupBy("sample_id", "contig", "pos")
+            .agg(F.sum("depth").cast("bigint").alias("depth")))
+
+
 def stream_site_depth(spark: SparkSession, reads_path: str, loci_lists: DataFrame,
-                      out_dir: str, files_per_batch: int = 1,
-                      available_now: bool = True):
+                      out_dir: str, files_per_batch: int = 64,
+                      available_now: bool = True, merge_every: int = 16):
     """Keep per-sample capture-site depth current as alignment files arrive.
 
-    Writes per-batch depth to ``<out_dir>/depth_batches`` and its checkpoint to
-    ``<out_dir>/checkpoint``. Returns the streaming query (finished when
+    Writes per-batch depth to ``<out_dir>/depth_batches``, after every
+    ``merge_every`` batches the sum so far to ``<out_dir>/depth_merged``, and its
+    checkpoint to ``<out_dir>/checkpoint``. Older merged tables are kept, since a
+    reader may still use them. Returns the streaming query (finished when
     ``available_now``).
     """
     base = out_dir.rstrip("/")
@@ -65,16 +91,22 @@ def stream_site_depth(spark: SparkSession, reads_path: str, loci_lists: DataFram
     def handle(batch: DataFrame, batch_id: int) -> None:
         d = sample_site_depth(aligned_intervals(batch), targets)
         d.write.mode("overwrite").parquet(f"{base}/depth_batches/batch_id={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            merged = _merged_through(spark, base, before=batch_id)
+            (_summed_depth(spark, base, merged).write.mode("overwrite")
+             .parquet(f"{base}/depth_merged/through-{batch_id}"))
 
     return _run(_stream(spark, reads_path, files_per_batch), handle, f"{base}/checkpoint",
                 available_now)
 
 
 def current_site_depth(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The depth table as of the last finished batch: sample_id, contig, pos, depth."""
-    return (spark.read.parquet(f"{out_dir.rstrip('/')}/depth_batches")
-            .groupBy("sample_id", "contig", "pos")
-            .agg(F.sum("depth").cast("bigint").alias("depth")))
+    """The depth table as of the last finished batch: sample_id, contig, pos, depth.
+
+    Reads the last merged table and the few batches after it, however many came before.
+    """
+    base = out_dir.rstrip("/")
+    return _summed_depth(spark, base, _merged_through(spark, base))
 
 
 def stream_loci_from_vcf(spark: SparkSession, vcf_path: str, out_dir: str,

@@ -83,3 +83,15 @@ def test_restarts_finish_what_is_missing(spark, pair, scratch):
         assert run().rows == 1 and all(pp.is_complete(spark, p) for p in (lost, first.output))
     flagged = pp.build_loci_file(spark, lines, scratch, match="flag")
     assert not flagged.reused and spark.read.text(flagged.loci_file).count() == 2
+
+
+def test_preprocess_without_a_catalogue(spark, pair, scratch):
+    reads, contigs = pair
+
+    def positions(name, **loci):
+        found = pp.preprocess(spark, None, reads, contigs, os.path.join(scratch, name), "t", "n", **loci)
+        return [(r.contig, r.pos) for r in found.log_ratios.collect()]
+
+    lists = loci_df(spark, ["1:13-15, chr1:12-14"], "mine.txt").union(loci_df(spark, ["MT, 1:13-14"], "more"))
+    assert positions("loci", loci_lists=lists) == [("1", 12), ("1", 13), ("1", 14), ("MT", 98), ("MT", 99)]
+    assert positions("genome") == [("1", p) for p in range(10, 15)] + [("MT", 98), ("MT", 99)]

@@ -37,3 +37,22 @@ def test_loci_stream_appends_once(spark, scratch):
     assert got == [("1", 4, 5, "G"), ("1", 4, 5, "T"), ("2", 6, 8, "A")]
     labels = sorted(r.value for r in spark.read.text(os.path.join(out, "loci_labels")).collect())
     assert labels == ["1:4-5,", "1:4-5,", "2:6-8,"]
+
+
+def test_merged_depth_replaces_batches_and_counts_a_replayed_one_once(spark, scratch):
+    src, out = os.path.join(scratch, "reads"), os.path.join(scratch, "out")
+    loci = loci_df(spark, ["chr1:0-20,"])
+    for start in range(5):
+        reads = spark.createDataFrame([read_row("s", "chr1", start, "5M")], READS_SCHEMA)
+        reads.coalesce(1).write.mode("append").parquet(src)
+    run = lambda: stream_site_depth(spark, src, loci, out, files_per_batch=1, merge_every=2)
+    run()
+    want = {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 5: 4, 6: 3, 7: 2, 8: 1}
+    assert {r.pos: r.depth for r in current_site_depth(spark, out).collect()} == want
+    plan = current_site_depth(spark, out).inputFiles()
+    assert {p.split("/")[-2] for p in plan if "depth_merged" in p} == {"through-3"}
+    for batch in ("3", "4"):  # as if the run had died before it recorded these batches
+        for name in (batch, f".{batch}.crc"):
+            os.remove(os.path.join(out, "checkpoint", "commits", name))
+        run()
+        assert {r.pos: r.depth for r in current_site_depth(spark, out).collect()} == want
