@@ -17,7 +17,7 @@ from locusdepth.operators.intervals import contig_dictionary as _contig_dictiona
 from locusdepth.plans import alleles, audit, catalogue, cohort, depth, duplicates, gc, loci, normals
 from locusdepth.plans import preprocess as pp
 from locusdepth.plans import log_ratios as lr
-from locusdepth.plans import loci_ratios, reference, sex, sites
+from locusdepth.plans import copy_number, loci_ratios, reference, segments, sex, sites
 from locusdepth.session import fresh_dir
 from locusdepth.sources import alignments, loci as loci_source, vcf
 from locusdepth.sources.tables import read_table, spread, table_path
@@ -370,3 +370,15 @@ def unmatched_log_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mark_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which fragments are PCR copies of a better one, by position."""
     return duplicates.mark_duplicates(_spread_reads(spark, tables_dir), _t(spark, tables_dir, "read_groups"))
+
+
+def segmented_log_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piecewise-constant LogR segments of every paired tumor."""
+    return segments.segmented_log_ratios(_reads(spark, tables_dir), _loci(spark, tables_dir),
+                                         _t(spark, tables_dir, "specimens"))
+
+
+def copy_number_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purity, ploidy and allele-specific copy number of every paired tumor's segments."""
+    return copy_number.copy_number_profile(_spread_reads(spark, tables_dir), _loci(spark, tables_dir),
+                                           _vcf(spark, tables_dir), _t(spark, tables_dir, "specimens"))
