@@ -1,10 +1,11 @@
 """Conversations rebuilt from messages that quote each other.
 
 A line's quote level is the number of ``>`` before it. Every line is a passage:
-lower-cased, with runs of white space as one blank, it is hashed and joined to the
-earliest message that wrote it. A reply's parent is the message that wrote most of
-its once-quoted lines. Chains of parents then give each message's conversation and
-depth, and the quotes are taken out of the texts.
+lower-cased, with runs of white space as one blank, it is hashed and looked up
+among what earlier messages wrote. So is all that a message says at one level,
+alone and together with what that answers. A reply's parent is the message that
+wrote what it quotes. Chains of parents then give each message's
+conversation and depth, and the quotes are taken out of the texts.
 """
 
 from __future__ import annotations
@@ -38,23 +39,56 @@ def without_quotes(text: Column) -> Column:
     return F.trim(F.array_join(F.transform(own, lambda line: line["body"]), "\n"))
 
 
+def passages(messages: DataFrame, id_col: str, text_col: str, scope_cols: list[str]) -> DataFrame:
+    """(id, level, kind, passage) of all that a message writes (level 0) or quotes (from 1 on).
+
+    Kind 0 is a line, 1 all lines of a level, and 2 those with the lines one level
+    deeper, which they answer. A message that only quotes has a passage of kind 2 too,
+    so that a reply to it can be told by what lies below the gap.
+    """
+    lines = F.transform(
+        F.filter(quoted_lines(F.col(text_col)), lambda line: line["body"].rlike(r"[^ \t]")),
+        lambda line: F.struct(line["level"].alias("level"), passage_key(line["body"]).alias("key"),
+                              F.trim(line["body"]).rlike(ATTRIBUTION).alias("introduces")))
+    parsed = messages.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), (F.xxhash64(*scope_cols) if scope_cols else F.lit(0)).alias("scope"), lines.alias("lines"))
+
+    def said(level: Column) -> Column:
+        own = F.filter("lines", lambda line: (line["level"] == level) & ~line["introduces"])
+        return F.struct(level.alias("level"), F.xxhash64(F.transform(own, lambda line: line["key"])).alias("key"),
+                        F.size(own).alias("size"))
+    levels = F.array_distinct(F.transform("lines", lambda line: line["level"]))
+    spoken = F.filter(F.transform(levels, said), lambda text: text["size"] > 0)
+    texts = parsed.withColumn("texts", F.map_from_entries(F.transform(
+        spoken, lambda text: F.struct(text["level"], text["key"]))))
+
+    def passage(level: Column, kind: int, *key: Column) -> Column:
+        return F.struct(level.alias("level"), F.lit(kind).alias("kind"), F.xxhash64("scope", F.lit(kind), *key).alias("passage"))
+
+    def at(level: Column) -> Column:
+        return F.coalesce(F.try_element_at("texts", level), F.lit(0))
+    spots = F.array_distinct(F.flatten(F.transform(F.map_keys("texts"), lambda n: F.array(n, F.greatest(n - 1, F.lit(0))))))
+    return texts.select("id", F.explode(F.concat(
+        F.transform("lines", lambda line: passage(line["level"], 0, line["key"])),
+        F.transform(F.map_keys("texts"), lambda n: passage(n, 1, at(n))),
+        F.transform(spots, lambda n: passage(n, 2, at(n), at(n + 1))))).alias("found")).select("id", "found.*")
+
+
 def link_replies(messages: DataFrame, id_col: str, text_col: str, scope_cols: list[str]) -> DataFrame:
-    """(id, parent) of every message whose once-quoted lines were written by an earlier one.
+    """(id, parent) of every message that quotes an earlier one.
 
     Ids grow with time. Quotes are only looked up among messages with equal
-    ``scope_cols``, such as a mailbox or channel, null being a value like any other.
-    Every passage has one author there, the earliest, so a common line costs no more
-    than its quotes. Of messages quoted equally often the latest is the parent.
+    ``scope_cols``, such as a mailbox or channel, null being a value like any other;
+    without any, among all. The lowest quote level with a known author decides. There a
+    message that wrote all of the level in answer to the same text comes first, then
+    one that wrote all of it, then the one that wrote most of its lines. Every
+    passage has one author, the earliest.
     """
-    lines = (messages.where(F.col(id_col).isNotNull())
-             .select(F.col(id_col).alias("id"), F.xxhash64(*scope_cols).alias("scope") if scope_cols else F.lit(0).alias("scope"),
-                     F.explode(quoted_lines(F.col(text_col))).alias("line"))
-             .where("line.level <= 1 and line.body rlike '[^ \\\\t]'")
-             .select("id", "line.level", F.xxhash64("scope", passage_key(F.col("line.body"))).alias("passage")))
-    authors = lines.where("level = 0").groupBy("passage").agg(F.min("id").alias("parent"))
-    quoted = lines.where("level = 1").join(authors, "passage").where("parent < id")
-    return (quoted.groupBy("id", "parent").count().groupBy("id")
-            .agg(F.max(F.struct("count", "parent"))["parent"].alias("parent")))
+    found = passages(messages, id_col, text_col, scope_cols)
+    authors = found.where("level = 0").groupBy("passage").agg(F.min("id").alias("parent"))
+    quoted = found.where("level > 0").join(authors, "passage").where("parent < id")
+    return (quoted.groupBy("id", "level", "kind", "parent").count().groupBy("id")
+            .agg(F.max(F.struct(-F.col("level"), "kind", "count", "parent"))["parent"].alias("parent")))
 
 
 def conversations(messages: DataFrame, id_col: str, text_col: str, scope_cols: list[str]) -> DataFrame:

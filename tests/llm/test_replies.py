@@ -28,3 +28,15 @@ def test_long_chains_and_an_empty_table(spark):
     got = replies.conversations(spark.createDataFrame(chain, SCHEMA), "id", "text", ["box"]).collect()
     assert {r.id: (r.conversation, r.depth, r.text) for r in got} == {i: (1, i - 1, f"line {i}") for i in range(1, 40)}
     assert replies.conversations(spark.createDataFrame([], SCHEMA), "id", "text", []).collect() == []
+
+
+def parents(spark, texts: list[str | None], scope_cols=()) -> dict:
+    rows = [(i, "a", text, "x") for i, text in enumerate(texts, 1)]
+    got = replies.conversations(spark.createDataFrame(rows, SCHEMA), "id", "text", list(scope_cols)).collect()
+    return {r.id: r.parent for r in got}
+
+
+def test_deeper_quotes_link_where_the_parent_said_nothing_or_is_missing(spark):
+    # Invented messages: 3 only quotes, and the one that 5 answers is not in the table.
+    assert parents(spark, ["Shall we meet?", "> Shall we meet?\nYes.", "> Yes.\n>> Shall we meet?", ">> Yes.\nWhen?",
+                           "> Lost.\n>> When?\nHm.", ">>> When?\nWell."]) == {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 4}
