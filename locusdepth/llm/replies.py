@@ -3,8 +3,8 @@
 A line's quote level is the number of ``>`` before it. Every line is a passage:
 lower-cased, with runs of white space as one blank, it is hashed and looked up
 among what earlier messages wrote. So is all that a message says at one level,
-alone and together with what that answers. A reply's parent is the message that
-wrote what it quotes. Chains of parents then give each message's
+alone and together with what that answers. A reply's parent is the latest message
+before it that wrote what it quotes. Chains of parents then give each message's
 conversation and depth, and the quotes are taken out of the texts.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from locusdepth.llm.store import written
 
@@ -74,6 +75,28 @@ def passages(messages: DataFrame, id_col: str, text_col: str, scope_cols: list[s
         F.transform(spots, lambda n: passage(n, 2, at(n), at(n + 1))))).alias("found")).select("id", "found.*")
 
 
+def latest_authors(found: DataFrame) -> DataFrame:
+    """(id, level, kind, parent) of every quoted passage that an earlier message wrote, the latest such one.
+
+    Passages are sorted by hash and id over all tasks, so one that a large share of
+    the messages use is spread over several. Each task carries the last author along
+    its rows; what the last passage of a task knows is handed on to the next task.
+    """
+    ranged = found.repartitionByRange("passage", "id").withColumn("part", F.spark_partition_id())
+    order = Window.partitionBy("part", "passage").orderBy("id", F.col("level") == 0)
+    seen = written(
+        ranged.select("*", F.last(F.when(F.col("level") == 0, F.col("id")), ignorenulls=True)
+                      .over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("parent"),
+                      F.lead("id").over(order).isNull().alias("ends"))
+        .where("level > 0 or ends"), "authors")
+    last = seen.where("ends").groupBy("part").agg(F.max(F.struct("passage", "parent")).alias("last")).select("part", "last.*")
+    handed = last.select(
+        F.lead("part").over(Window.orderBy("part")).alias("part"), "passage",
+        F.last("parent", ignorenulls=True).over(Window.partitionBy("passage").orderBy("part")).alias("handed"))
+    return (seen.where("level > 0").join(F.broadcast(handed), ["part", "passage"], "left")
+            .select("id", "level", "kind", F.coalesce("parent", "handed").alias("parent")).where("parent is not null"))
+
+
 def link_replies(messages: DataFrame, id_col: str, text_col: str, scope_cols: list[str]) -> DataFrame:
     """(id, parent) of every message that quotes an earlier one.
 
@@ -81,12 +104,10 @@ def link_replies(messages: DataFrame, id_col: str, text_col: str, scope_cols: li
     ``scope_cols``, such as a mailbox or channel, null being a value like any other;
     without any, among all. The lowest quote level with a known author decides. There a
     message that wrote all of the level in answer to the same text comes first, then
-    one that wrote all of it, then the one that wrote most of its lines. Every
-    passage has one author, the earliest.
+    one that wrote all of it, then the one that wrote most of its lines. Where several
+    wrote the same, the latest before the reply is meant.
     """
-    found = passages(messages, id_col, text_col, scope_cols)
-    authors = found.where("level = 0").groupBy("passage").agg(F.min("id").alias("parent"))
-    quoted = found.where("level > 0").join(authors, "passage").where("parent < id")
+    quoted = latest_authors(passages(messages, id_col, text_col, scope_cols))
     return (quoted.groupBy("id", "level", "kind", "parent").count().groupBy("id")
             .agg(F.max(F.struct(-F.col("level"), "kind", "count", "parent"))["parent"].alias("parent")))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from locusdepth.llm import replies
 
 SCHEMA = "id long, box string, text string, depth string"
@@ -40,3 +42,28 @@ def test_deeper_quotes_link_where_the_parent_said_nothing_or_is_missing(spark):
     # Invented messages: 3 only quotes, and the one that 5 answers is not in the table.
     assert parents(spark, ["Shall we meet?", "> Shall we meet?\nYes.", "> Yes.\n>> Shall we meet?", ">> Yes.\nWhen?",
                            "> Lost.\n>> When?\nHm.", ">>> When?\nWell."]) == {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 4}
+
+
+def test_repeated_passages_belong_to_the_latest_author(spark):
+    # Invented messages.
+    assert parents(spark, ["Thanks.", "Hello\nThanks.", "Bye", "> Bye\nThanks.", "Thanks.", "> Thanks.\nWelcome",
+                           "> Hello\n> Thanks.\nHi", "> Thanks.\n>> Bye\nSure", "Thanks."]) == {
+        1: None, 2: None, 3: None, 4: 3, 5: None, 6: 5, 7: 2, 8: 4, 9: None}
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Small partitions are not put together, so that common passages cross them."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_a_passage_spread_over_many_tasks_keeps_its_authors(spark, many_tasks):
+    # Invented messages: every third one writes the common line, the others quote it.
+    texts = ["> Thanks.\nno %d" % i if i % 3 else "Thanks." for i in range(1, 3001)]
+    assert parents(spark, texts) == {i: i - i % 3 or None if i % 3 else None for i in range(1, 3001)}
+    texts = ["Thanks."] + ["> Thanks.\nno %d" % i for i in range(2, 3001)]
+    assert parents(spark, texts) == {i: 1 if i > 1 else None for i in range(1, 3001)}
