@@ -125,17 +125,18 @@ def round_parts(rows: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                most: int = 3, seed: int = 0) -> DataFrame:
+                most: int = 3, seed: int = 0, key_cols: list[str] | None = None) -> DataFrame:
     """(id, size, source_size, target, copies) of every row: how often the mix takes it.
 
     Size counts words; a null text has none. Each row is taken ``target /
     source_size`` times, rounded down or up, never more than ``most`` times, and the
     words taken of a source come within one row of its target. Wordless rows are
-    taken the whole number of times. A null source is a source of its own.
+    taken the whole number of times. A null source is a source of its own. The values
+    of ``key_cols``, by default id, source and text, decide which rows are rounded up.
     """
     sized = written(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-        F.xxhash64(id_col, source_col, text_col).alias("key")), "sized")
+        F.xxhash64(*(key_cols or [id_col, source_col, text_col])).alias("key")), "sized")
     targets = source_targets(sized.select("source", "size"), most)
     targets = written(targets.select(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("source"), "source_size", "target",
@@ -155,11 +156,11 @@ def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
              most: int = 3, seed: int = 0) -> DataFrame:
     """The mixed corpus itself: each row of ``docs`` as often as :func:`mix_sources` takes it.
 
-    Rows that share an id count as one document: one of them stands for all, as often
-    as they are taken together. A null id is an id of its own.
+    Rows are told apart by a number written with them, so those that share an id or
+    have none are each taken with their own text.
     """
-    taken = (mix_sources(docs, id_col, text_col, source_col, most, seed)
-             .groupBy(F.col(id_col).alias("_taken_id")).agg(F.sum("copies").alias("_copies")).where("_copies > 0"))
-    return (docs.dropDuplicates([id_col]).join(taken, F.col(id_col).eqNullSafe(F.col("_taken_id")))
-            .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    taken = (mix_sources(rows, "_row", text_col, source_col, most, seed, [id_col, source_col, text_col])
+             .where("copies > 0").select("_row", F.col("copies").alias("_copies")))
+    return (rows.join(taken, "_row").withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*docs.columns))

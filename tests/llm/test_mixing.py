@@ -76,3 +76,9 @@ def test_corpus_repeats_rows_and_odd_tables_work(spark, docs):
     assert mixing.take_mix(spark.createDataFrame([], SCHEMA)).collect() == []
     only_null = spark.createDataFrame([(None, None, None, None)] * 2, SCHEMA)
     assert [tuple(r) for r in mixing.mix_sources(only_null).collect()] == [(None, 0, 0, 0.0, 0)] * 2
+
+
+def test_rows_without_an_id_or_with_a_shared_one_keep_their_texts(spark):
+    rows = [(None if i % 2 else 7, f"text {i}", "a", "x") for i in range(20)]
+    got = mixing.take_mix(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted((r[0] or 0, r[1]) for r in rows)
