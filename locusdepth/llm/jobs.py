@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusdepth.llm import jaccard, languages, leaks, mixing, personal, quality, shards, tokens, warc
+from locusdepth.llm import divergence, jaccard, languages, leaks, mixing, personal, quality, shards, tokens, vectors, warc
 from locusdepth.session import fresh_dir
 from locusdepth.sources.tables import read_table
 
@@ -100,3 +100,13 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in personal.KINDS),
                         F.sha2(personal.listed_spans(*personal.KINDS), 256).alias("base_sha256"),
                         personal.listed_spans(*personal.KINDS, "secret").alias("spans"))
+
+
+def wording_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's wording is from the others of its language, and its 200 most typical terms."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding: same label, cosine similarity of 0.98 or more."""
+    return vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))
