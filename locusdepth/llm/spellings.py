@@ -5,7 +5,7 @@ disjoint *pivots* among its rarest bigrams, and a word one edit away holds at le
 one of them. If that word's rarest bigrams reach further, the pivot is among them.
 The join therefore looks pivots up among the rare bigrams of other words. One edit
 also leaves either all before the pivot or all after it in place, which limits its
-position: the join asks for that side to be equal.
+position: the join asks for that side to be equal and for a length at most one apart.
 """
 
 from __future__ import annotations
@@ -56,43 +56,50 @@ def document_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return named.mapInArrow(_counted, f"id {kind}, word string, n long").withColumnRenamed("id", id_col)
 
 
-def _pivots(word: str, grams: list[dict]) -> tuple[list[dict], list[dict], tuple]:
-    """(rare bigrams, two disjoint pivots among them, rank of the last rare bigram).
+def _pivots(held: list[int]) -> tuple[list[int], int, int, int]:
+    """(rare bigrams, the two pivots, the last rare bigram), all by position.
 
-    ``grams`` come rarest first. Repeats of the last one belong to the rare ones too.
-    The scan keeps the cheapest bigram that ended before the current one starts.
+    ``held`` has a number for each bigram of a word, lower for rarer ones. Repeats of the
+    last rare one are rare too. The scan keeps the cheapest rare bigram that ends before
+    the current one starts, and with it the cheapest disjoint pair so far.
     """
-    last = grams[min(PREFIX, len(grams)) - 1]
-    rank = (last["held"], last["gram"])
-    rare = sorted((g for g in grams if (g["held"], g["gram"]) <= rank), key=lambda g: g["pos"])
-    best, cheapest, waiting = None, None, []
-    for gram in rare:
-        waiting.append(gram)
-        while waiting and waiting[0]["pos"] + 2 <= gram["pos"]:
-            done = waiting.pop(0)
-            if cheapest is None or done["held"] < cheapest["held"]:
-                cheapest = done
-        if cheapest and (best is None or cheapest["held"] + gram["held"] < best[0]["held"] + best[1]["held"]):
-            best = cheapest, gram
-    return rare, list(best), rank
+    last = sorted(held)[min(PREFIX, len(held)) - 1]
+    rare = [pos for pos, n in enumerate(held) if n <= last]
+    best, cheapest, before = None, None, 0
+    for pos in rare:
+        while rare[before] + 2 <= pos:
+            if cheapest is None or held[rare[before]] < held[cheapest]:
+                cheapest = rare[before]
+            before += 1
+        if cheapest is not None and (best is None or held[cheapest] + held[pos] < held[best[0]] + held[best[1]]):
+            best = cheapest, pos
+    return rare, *best, last
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The two keys of each word's pivots and the keys under which its rare bigrams are found."""
+    """The two keys of each word's pivots and the keys under which its rare bigrams are found.
+
+    "<" keys are starts of words and find edits to the right of the first pivot; ">" keys are
+    ends and find edits to the left of the second. Edits between the two are left to the
+    longer key. The other then finds edits beyond the other pivot only, so that all of
+    ``whole``, up to that pivot, must be equal.
+    """
     for batch in batches:
         out = []
-        for word, grams in zip(batch.column("word").to_pylist(), batch.column("grams").to_pylist()):
-            rare, (first, second), (held, gram) = _pivots(word, grams)
-            # An edit right of the first pivot leaves the word's start; any other leaves its end, second pivot included.
-            out.append((word, True, "<" + word[:first["pos"] + 2], held, gram))
-            out.append((word, True, ">" + word[second["pos"]:], held, gram))
-            for g in rare:
-                out.append((word, False, "<" + word[:g["pos"] + 2], held, gram))
-                out.append((word, False, ">" + word[g["pos"]:], held, gram))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([row[i] for row in out], kind) for i, kind in enumerate(
-                (pa.string(), pa.bool_(), pa.string(), pa.int64(), pa.string()))],
-            names=["word", "pivot", "key", "held", "last"])
+        flat, ends = batch.column("held").flatten().to_pylist(), np.cumsum(batch.column("held").value_lengths())
+        for word, end in zip(batch.column("word").to_pylist(), ends.tolist()):
+            rare, first, second, last = _pivots(flat[end - len(word) + 1:end])
+            start, tail = word[:first + 2], word[second:]
+            by_start = len(start) > len(tail)
+            out.append((word, True, start, start if by_start else word[:second], last))
+            out.append((word, False, tail, word[first + 2:] if by_start else tail, last))
+            for pos in rare:
+                out.append((word, True, word[:pos + 2], None, last))
+                out.append((word, False, word[pos:], None, last))
+        kinds = (pa.string(), pa.bool_(), pa.string(), pa.string(), pa.int64())
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), kinds)],
+                                             names=["word", "starts", "key", "whole", "last"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -102,14 +109,20 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     grams = words.select("word", F.explode(F.sequence(F.lit(0), F.char_length("word") - 2)).alias("pos")).select(
         "word", "pos", F.expr("substring(word, pos + 1, 2)").alias("gram"))
-    held = grams.groupBy("gram").agg(F.count("*").alias("held"))
+    # One order of all bigrams, rarest first; the checksum parts those that are equally rare, and nothing depends on it.
+    held = written(grams.groupBy("gram").agg(
+        (F.count("*") * 2**20 + F.crc32(F.encode("gram", "utf-8")) % 2**20).alias("held")), "bigrams")
     listed = grams.join(held, "gram").groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct("held", "gram", "pos"))).alias("grams"))
-    keys = written(listed.mapInArrow(_keys, "word string, pivot boolean, key string, held long, last string"), "word-keys")
-    pivots = keys.where("pivot").select("key", F.col("word").alias("a"), F.struct("held", "last").alias("a_last"))
-    index = keys.where("not pivot").select("key", F.col("word").alias("b"), F.struct("held", "last").alias("b_last"))
-    return (pivots.join(index, "key")
-            .where("a != b and a_last <= b_last and abs(char_length(a) - char_length(b)) <= 1")
+        F.sort_array(F.collect_list(F.struct("pos", "held"))).alias("grams")).select("word", F.col("grams.held").alias("held"))
+    keys = written(listed.mapInArrow(_keys, "word string, starts boolean, key string, whole string, last long"), "word-keys")
+    size = F.char_length("word")
+    pivots = keys.where("whole is not null").select(
+        "starts", "key", "whole", F.explode(F.sequence(size - 1, size + 1)).alias("size"),
+        F.col("word").alias("a"), F.col("last").alias("a_last"))
+    index = keys.where("whole is null").select(
+        "starts", "key", size.alias("size"), F.col("word").alias("b"), F.col("last").alias("b_last"))
+    return (pivots.join(index, ["starts", "key", "size"]).where("a_last <= b_last")
+            .where("if(starts, startswith(b, whole), endswith(b, whole)) and a != b")
             .where(F.levenshtein("a", "b", 1) == 1)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
