@@ -14,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from locusdepth.operators.intervals import SWEEP_BIN, bin_events, bin_of, depth_pieces
-
-
+from locusdepth.operators.intervals import SWEEP_BIN, bin_events, bin_of, bin_set, depth_pieces
 
 
 def _running(w):
@@ -24,7 +22,7 @@ def _running(w):
 
 
 def paired_site_depth(reads: DataFrame, sites: DataFrame, tumor: str, normal: str | None,
-                      bin_size: int = SWEEP_BIN) -> DataFrame:
+                      bin_size: int = SWEEP_BIN, bins: DataFrame | None = None) -> DataFrame:
     """Depth of two samples at each site: contig, pos, tumor_depth, normal_depth.
 
     ``reads`` are aligned intervals (sample_id, contig, start_pos, end_pos),
@@ -34,11 +32,15 @@ def paired_site_depth(reads: DataFrame, sites: DataFrame, tumor: str, normal: st
 
     Read events and site markers are summed per position first (combined on
     the map side, which also removes repeated sites); the running sums then
-    run over at most one row per position of a bin.
+    run over at most one row per position of a bin. Reads far from every site are
+    left out before the shuffle; ``bins``, the set of the sites' bins, is made from
+    the sites unless the caller has a cheaper source for it.
     """
     wanted = [tumor] if normal is None else [tumor, normal]
     s = F.col("sample_id")
-    ev = (bin_events(reads.where(s.isin(*wanted)), ["sample_id"], bin_size)
+    if bins is None:
+        bins = bin_set(sites.select("contig", bin_of("pos", bin_size).alias("bin")))
+    ev = (bin_events(reads.where(s.isin(*wanted)), ["sample_id"], bin_size, bins)
           .select("contig", "bin", "pos",
                   F.when(s == tumor, F.col("delta")).otherwise(0).alias("dt"),
                   F.when(s == F.lit(normal), F.col("delta")).otherwise(0).alias("dn"),
@@ -75,12 +77,13 @@ def run_bases(runs: DataFrame) -> DataFrame:
             .drop("start_pos", "end_pos"))
 
 
-def sample_site_depth(reads: DataFrame, targets: DataFrame) -> DataFrame:
+def sample_site_depth(reads: DataFrame, targets: DataFrame, bin_size: int = SWEEP_BIN) -> DataFrame:
     """Depth >= 1 of every sample at each base of the targets: sample_id, contig, pos, depth.
 
     ``targets`` are distinct per-bin stretches (contig, bin, start_pos, end_pos),
-    as :func:`locusdepth.operators.intervals.covered_pieces` makes them. Bases are
+    as :func:`locusdepth.operators.intervals.covered_pieces` makes them for the same
+    ``bin_size``. Reads in bins without a target are not shuffled, and bases are
     expanded after the last shuffle.
     """
-    runs = runs_at_targets(depth_pieces(reads, ["sample_id"]), targets)
+    runs = runs_at_targets(depth_pieces(reads, ["sample_id"], bin_size, bin_set(targets)), targets)
     return run_bases(runs).select("sample_id", "contig", "pos", F.col("depth").cast("bigint").alias("depth"))

@@ -49,9 +49,36 @@ def bin_pieces(intervals: DataFrame, keys: list[str], bin_size: int) -> DataFram
                     F.least("end_pos", (b + 1) * bin_size).alias("end_pos")))
 
 
-def bin_events(intervals: DataFrame, keys: list[str], bin_size: int = SWEEP_BIN) -> DataFrame:
-    """+1/-1 events of the bin pieces: keys, contig, bin, pos, delta."""
+def bin_set(pieces: DataFrame) -> DataFrame:
+    """The bins of ``pieces`` (contig, bin) as a compact set: contig, word, bits.
+
+    A row stands for 64 neighbouring bins and has a bit for each.
+    """
+    bit = F.expr("shiftleft(1L, cast(bin & 63 as int))")
+    return pieces.groupBy("contig", F.shiftright("bin", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
+def within_bins(pieces: DataFrame, bins: DataFrame) -> DataFrame:
+    """The rows of ``pieces`` whose bin is in a set made by :func:`bin_set`.
+
+    The set is broadcast: it holds at most one row for every 64 bins of the genome,
+    about 12,000 for a human one, whatever the number of targets or reads.
+    """
+    wanted = F.broadcast(bins.select(F.col("contig").alias("_contig"), "word", "bits"))
+    return pieces.join(wanted, (F.col("contig") == F.col("_contig")) & (F.shiftright("bin", 6) == F.col("word"))
+                       & F.expr("shiftrightunsigned(bits, cast(bin & 63 as int)) & 1 = 1"), "left_semi")
+
+
+def bin_events(intervals: DataFrame, keys: list[str], bin_size: int = SWEEP_BIN,
+               bins: DataFrame | None = None) -> DataFrame:
+    """+1/-1 events of the bin pieces: keys, contig, bin, pos, delta.
+
+    With ``bins``, a set made by :func:`bin_set`, pieces elsewhere are dropped where
+    the intervals are read, before anything is shuffled.
+    """
     pieces = bin_pieces(intervals, keys, bin_size)
+    if bins is not None:
+        pieces = within_bins(pieces, bins)
     ev = F.explode(F.array(
         F.struct(F.col("start_pos").alias("pos"), F.lit(1).alias("delta")),
         F.struct(F.col("end_pos").alias("pos"), F.lit(-1).alias("delta"))))
@@ -59,21 +86,26 @@ def bin_events(intervals: DataFrame, keys: list[str], bin_size: int = SWEEP_BIN)
             .select(*keys, "contig", "bin", "e.pos", "e.delta"))
 
 
-def _change_points(intervals: DataFrame, keys: list[str], bin_size: int) -> DataFrame:
+def _change_points(intervals: DataFrame, keys: list[str], bin_size: int,
+                   bins: DataFrame | None = None) -> DataFrame:
     # Events are summed per position before the window shuffle, combined on the
     # map side, so a window partition holds at most 2 x bin_size rows however
     # deep the coverage of its bin.
     part = [*keys, "contig", "bin"]
-    return (bin_events(intervals, keys, bin_size)
+    return (bin_events(intervals, keys, bin_size, bins)
             .groupBy(*part, "pos").agg(F.sum("delta").alias("delta"))
             .where(F.col("delta") != 0))
 
 
-def depth_pieces(intervals: DataFrame, keys: list[str], bin_size: int = SWEEP_BIN) -> DataFrame:
-    """Runs of constant depth >= 1 inside each bin: keys, contig, bin, start_pos, end_pos, depth."""
+def depth_pieces(intervals: DataFrame, keys: list[str], bin_size: int = SWEEP_BIN,
+                 bins: DataFrame | None = None) -> DataFrame:
+    """Runs of constant depth >= 1 inside each bin: keys, contig, bin, start_pos, end_pos, depth.
+
+    ``bins`` limits them to a set made by :func:`bin_set`.
+    """
     part = [*keys, "contig", "bin"]
     w = Window.partitionBy(*part).orderBy("pos")
-    return (_change_points(intervals, keys, bin_size)
+    return (_change_points(intervals, keys, bin_size, bins)
             .select(*part, F.col("pos").alias("start_pos"),
                     F.lead("pos").over(w).alias("end_pos"),
                     F.sum("delta").over(w.rowsBetween(*_UNBOUNDED_TO_HERE)).alias("depth"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from locusdepth.functions.ratios import log_ratio
 from locusdepth.operators.coverage import run_bases, runs_at_targets
-from locusdepth.operators.intervals import bin_events
+from locusdepth.operators.intervals import bin_events, bin_set
 from locusdepth.plans.sites import capture_pieces
 from locusdepth.sources.alignments import aligned_intervals
 
@@ -43,8 +43,8 @@ def pair_roles(pairs: DataFrame) -> DataFrame:
             .select("r.sample_id", "tumor_sample_id", "normal_sample_id", "r.is_tumor"))
 
 
-def pair_depth_runs(reads: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Runs of constant depth of both samples of every pair, within genome bins.
+def pair_depth_runs(reads: DataFrame, pairs: DataFrame, targets: DataFrame) -> DataFrame:
+    """Runs of constant depth of both samples of every pair, within the genome bins of ``targets``.
 
     Read events are summed per sample and position before they are attributed to
     the pairs, so the reads of a normal shared by two tumors are swept once.
@@ -53,7 +53,7 @@ def pair_depth_runs(reads: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     t = F.col("is_tumor")
     part = ["tumor_sample_id", "normal_sample_id", "contig", "bin"]
-    summed = (bin_events(aligned_intervals(reads), ["sample_id"])
+    summed = (bin_events(aligned_intervals(reads), ["sample_id"], bins=bin_set(targets))
               .groupBy("sample_id", "contig", "bin", "pos").agg(F.sum("delta").alias("delta"))
               .where("delta != 0"))
     changes = (summed.join(pair_roles(pairs), "sample_id").groupBy(*part, "pos")
@@ -73,8 +73,9 @@ def cohort_log_ratios(reads: DataFrame, loci_lists: DataFrame,
 
     Runs of constant depth are cut to the targets and expanded to sites last.
     """
-    runs = pair_depth_runs(reads, tumor_normal_pairs(specimens))
-    return run_bases(runs_at_targets(runs, capture_pieces(loci_lists))).select(
+    targets = capture_pieces(loci_lists)
+    runs = pair_depth_runs(reads, tumor_normal_pairs(specimens), targets)
+    return run_bases(runs_at_targets(runs, targets)).select(
         "tumor_sample_id", "normal_sample_id", "contig", "pos",
         log_ratio("tumor_depth", "normal_depth").alias("log_r"), "tumor_depth", "normal_depth")
 

@@ -10,7 +10,7 @@ from locusdepth.functions.cigar import MATCH_OPS, reference_span
 from locusdepth.functions.contigs import contig_key
 from locusdepth.operators.coverage import runs_at_targets, sample_site_depth
 from locusdepth.operators.intervals import (
-    SWEEP_BIN, bin_of, bin_pieces, coverage_runs, covered_pieces, depth_pieces,
+    SWEEP_BIN, bin_of, bin_pieces, bin_set, coverage_runs, covered_pieces, depth_pieces,
 )
 from locusdepth.operators.pileup import base_at_site, block_site_join, overlap_join, read_blocks, site_keys
 from locusdepth.plans.sites import capture_pieces, capture_sites, capture_targets
@@ -75,13 +75,13 @@ def target_coverage(reads: DataFrame, loci_lists: DataFrame) -> DataFrame:
     the targets to give the zero rows.
     """
     targets = capture_targets(loci_lists)
-    pieces = depth_pieces(aligned_intervals(reads), ["sample_id"])
     tpieces = bin_pieces(targets.select("contig", F.col("start_pos").alias("t_start"),
                                         F.col("end_pos").alias("t_end"),
                                         "start_pos", "end_pos"),
                          ["t_start", "t_end"], SWEEP_BIN)
     tp = tpieces.select("contig", "bin", "t_start", "t_end",
                         F.col("start_pos").alias("p_start"), F.col("end_pos").alias("p_end"))
+    pieces = depth_pieces(aligned_intervals(reads), ["sample_id"], bins=bin_set(tpieces))
     j = pieces.join(tp, ["contig", "bin"]).where(
         (F.col("start_pos") < F.col("p_end")) & (F.col("end_pos") > F.col("p_start")))
     overlap = F.least("end_pos", "p_end") - F.greatest("start_pos", "p_start")
@@ -117,7 +117,7 @@ def depth_quantiles(reads: DataFrame, loci_lists: DataFrame,
     targets = capture_pieces(loci_lists)
     bases = F.sum(F.col("end_pos") - F.col("start_pos"))
     n_sites = targets.agg(bases.alias("n")).first()["n"] or 0
-    runs = runs_at_targets(depth_pieces(aligned_intervals(reads), ["sample_id"]), targets)
+    runs = runs_at_targets(depth_pieces(aligned_intervals(reads), ["sample_id"], bins=bin_set(targets)), targets)
     hist = runs.groupBy("sample_id", F.col("depth").cast("bigint").alias("depth")).agg(bases.alias("n"))
     covered = hist.groupBy("sample_id").agg(F.sum("n").alias("covered"))
     zeros = (_samples(reads).join(covered, "sample_id", "left")

@@ -28,7 +28,7 @@ def _span(cigar: str, ops: str) -> str:
             f" lambda x: CAST(x AS BIGINT))), 0) AS BIGINT)")
 
 
-ITEM_RE = "^([^:]+):([0-9]+)-([0-9]+)$"
+ITEM_RE = "^([^:]+):[ \t]*([0-9]+)-([0-9]+)$"
 
 LOCI_ITEMS = f"""
 loci_split AS (

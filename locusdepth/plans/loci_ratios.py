@@ -13,15 +13,19 @@ from pyspark.sql.window import Window
 
 from locusdepth.functions.contigs import contig_key, genome_order
 from locusdepth.functions.ratios import log_ratio
-from locusdepth.operators.intervals import SWEEP_BIN, bin_events, covered_pieces
+from locusdepth.operators.intervals import SWEEP_BIN, bin_events, bin_set, covered_pieces
 from locusdepth.plans.loci import resolved_loci
 from locusdepth.sources.alignments import aligned_intervals
 
 
-def paired_depth_runs(reads: DataFrame, tumor: str, normal: str, bin_size: int = SWEEP_BIN) -> DataFrame:
-    """Runs covered by either sample: contig, bin, start_pos, end_pos, tumor_depth, normal_depth."""
+def paired_depth_runs(reads: DataFrame, tumor: str, normal: str, bin_size: int = SWEEP_BIN,
+                      bins: DataFrame | None = None) -> DataFrame:
+    """Runs covered by either sample: contig, bin, start_pos, end_pos, tumor_depth, normal_depth.
+
+    ``bins`` limits them to a set made by :func:`locusdepth.operators.intervals.bin_set`.
+    """
     s = F.col("sample_id")
-    events = (bin_events(aligned_intervals(reads).where(s.isin(tumor, normal)), ["sample_id"], bin_size)
+    events = (bin_events(aligned_intervals(reads).where(s.isin(tumor, normal)), ["sample_id"], bin_size, bins)
               .groupBy("contig", "bin", "pos")
               .agg(F.sum(F.when(s == tumor, F.col("delta")).otherwise(0)).alias("t"),
                    F.sum(F.when(s == normal, F.col("delta")).otherwise(0)).alias("n")))
@@ -57,7 +61,7 @@ def loci_log_ratios(reads: DataFrame, loci_lists: DataFrame, contigs: DataFrame,
     """
     loci = resolved_loci(loci_lists, contigs).withColumn("contig", contig_key("contig"))
     targets = covered_pieces(loci, ["list_name"]).withColumnsRenamed({"start_pos": "from", "end_pos": "to"})
-    met = (targets.join(paired_depth_runs(reads, tumor, normal), ["contig", "bin"])
+    met = (targets.join(paired_depth_runs(reads, tumor, normal, bins=bin_set(targets)), ["contig", "bin"])
            .where((F.col("from") < F.col("end_pos")) & (F.col("to") > F.col("start_pos")))
            .withColumn("start_pos", F.greatest("start_pos", "from")).withColumn("end_pos", F.least("end_pos", "to")))
     return _bases(met, ["list_name"])

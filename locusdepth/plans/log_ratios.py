@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from locusdepth.functions.ratios import integer_log_ratio, log_ratio
 from locusdepth.functions.text import position_label, tsv_line
 from locusdepth.operators.coverage import paired_site_depth
+from locusdepth.operators.intervals import SWEEP_BIN, bin_pieces, bin_set
 from locusdepth.operators.order import genome_sorted, with_genome_ordinal
 from locusdepth.plans.sites import capture_site_rows, catalogue_sites
 from locusdepth.sources.alignments import aligned_intervals, primary_filter
+from locusdepth.sources.loci import capture_intervals
 
 
 def paired_depth(reads: DataFrame, loci_lists: DataFrame, tumor: str, normal: str | None,
@@ -24,8 +26,9 @@ def paired_depth(reads: DataFrame, loci_lists: DataFrame, tumor: str, normal: st
     """contig, pos, tumor_depth, normal_depth at capture sites covered by either sample."""
     if primary_only:
         reads = reads.where(primary_filter())
+    bins = bin_set(bin_pieces(capture_intervals(loci_lists), [], SWEEP_BIN))
     return paired_site_depth(aligned_intervals(reads), capture_site_rows(loci_lists),
-                             tumor, normal)
+                             tumor, normal, bins=bins)
 
 
 def tumor_log_ratios(reads: DataFrame, loci_lists: DataFrame, tumor: str, normal: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from locusdepth.functions.ratios import log_ratio
 from locusdepth.operators.coverage import run_bases, runs_at_targets
-from locusdepth.operators.intervals import bin_events
+from locusdepth.operators.intervals import bin_events, bin_set
 from locusdepth.plans.alleles import allele_frequency
 from locusdepth.plans.cohort import specimen_kind, tumor_normal_pairs
 from locusdepth.plans.sites import capture_pieces
@@ -54,7 +54,7 @@ def unmatched_log_ratios(reads: DataFrame, loci_lists: DataFrame, specimens: Dat
 
     The depth changes of all normals are summed into one pooled track before they
     are set beside each such tumor, so the pool costs the same for one tumor as
-    for many. ``normal_depth`` is the mean over all sequenced normals, zeros
+    for many. Only reads near capture targets take part. ``normal_depth`` is the mean over all sequenced normals, zeros
     included. Columns: tumor_sample_id, contig, pos, log_r, tumor_depth,
     normal_depth, for capture sites that the tumor or any normal covers.
     """
@@ -67,7 +67,8 @@ def unmatched_log_ratios(reads: DataFrame, loci_lists: DataFrame, specimens: Dat
               .select("tumor_sample_id").distinct())
 
     at = ["contig", "bin", "pos"]
-    events = bin_events(aligned_intervals(reads), ["sample_id"])
+    targets = capture_pieces(loci_lists)
+    events = bin_events(aligned_intervals(reads), ["sample_id"], bins=bin_set(targets))
     own = (events.join(tumors, F.col("sample_id") == F.col("tumor_sample_id"))
            .groupBy("tumor_sample_id", *at).agg(F.sum("delta").alias("t")).withColumn("n", F.lit(0).cast("bigint")))
     pooled = events.join(pool, "sample_id").groupBy(*at).agg(F.sum("delta").alias("n")).where("n != 0")
@@ -83,7 +84,7 @@ def unmatched_log_ratios(reads: DataFrame, loci_lists: DataFrame, specimens: Dat
             .where("tumor_depth + pooled > 0"))
     size = pool.agg(F.count(F.lit(1)).alias("size"))
     mean = F.when(F.col("size") > 0, F.col("pooled") / F.col("size")).otherwise(F.lit(0.0))
-    sites = (run_bases(runs_at_targets(runs, capture_pieces(loci_lists)).crossJoin(F.broadcast(size)))
+    sites = (run_bases(runs_at_targets(runs, targets).crossJoin(F.broadcast(size)))
              .withColumn("normal_depth", mean))
     return sites.select("tumor_sample_id", "contig", "pos", log_ratio("tumor_depth", "normal_depth").alias("log_r"),
                         "tumor_depth", "normal_depth")

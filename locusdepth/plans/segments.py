@@ -76,7 +76,8 @@ def segmented_log_ratios(reads: DataFrame, loci_lists: DataFrame, specimens: Dat
     mean_log_r. One task cuts one contig of one tumor; it holds a row per change of
     depth inside the targets, which the contig's length bounds whatever the depth.
     """
-    runs = runs_at_targets(pair_depth_runs(reads, tumor_normal_pairs(specimens)), capture_pieces(loci_lists))
+    targets = capture_pieces(loci_lists)
+    runs = runs_at_targets(pair_depth_runs(reads, tumor_normal_pairs(specimens), targets), targets)
     finite = runs.where("tumor_depth > 0 and normal_depth > 0").select(
         "tumor_sample_id", "contig", "start_pos", "end_pos", log_ratio("tumor_depth", "normal_depth").alias("log_r"))
 

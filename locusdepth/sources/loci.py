@@ -1,8 +1,8 @@
 """Loci lists: loosely formatted ``contig:start-end`` items, one text line per row.
 
 Lines hold comma-separated items with stray spaces or tabs, trailing commas,
-blank lines, repeats and typos. Coordinates are 0-based and half-open; a
-bare contig name stands for the whole contig.
+blank lines, repeats and typos; blanks may follow the colon. Coordinates are
+0-based and half-open; a bare contig name stands for the whole contig.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from locusdepth.functions.contigs import contig_key
 from locusdepth.sources.text import numbered_lines
 
-ITEM = r"^([^:]+):([0-9]+)-([0-9]+)$"
+ITEM = r"^([^:]+):[ \t]*([0-9]+)-([0-9]+)$"
 CAPTURE_PREFIX = "capture_"
 
 

@@ -114,7 +114,7 @@ def test_loci_merge_and_reject(spark):
     contigs = spark.createDataFrame([("chr20", 64000000, 0), ("chrM", 16571, 1)],
                                     "contig string, contig_length bigint, contig_index int")
     loci = loci_df(spark, ["20:100-110,\t20:300-300, ", "", "  20:110-200", "chrM, 7:5-9, 20:9-3,",
-                           "20:1O-20, chr20:63999999-64000001"], "review_000_00")
+                           "20:1O-20, chr20: \t63999999-64000001"], "review_000_00")
     merged = sorted(tuple(r) for r in merge_loci(loci, contigs).collect())
     assert merged == [("review_000_00", "chr20", 100, 200), ("review_000_00", "chrM", 0, 16571)]
     reasons = sorted((r.text, r.reason) for r in loci_rejections(loci, contigs).collect())

@@ -29,14 +29,36 @@ def test_log_ratio_plan_is_a_combined_sweep_and_a_sort(spark, data_root, static_
         assert op not in plan
     shuffles = re.findall(r"Exchange (hashpartitioning\([^)]*\)|rangepartitioning)", plan)
     # Range sort, window on (contig, bin), per-position sums on (contig, bin, pos),
-    # and the capture-target pieces spread before they are expanded to sites.
-    assert len(shuffles) == 4, shuffles
+    # the capture-target pieces spread before they are expanded to sites, and the
+    # small set of their bins.
+    assert len(shuffles) == 5, shuffles
     assert "partial_sum" in plan, "events must be combined before the shuffle"
     assert len(re.findall(r"Exchange rangepartitioning", plan)) == 1
     scan = [l for l in plan.splitlines() if "aligned_reads" in l and "FileScan" in l][0]
     assert "In(sample_id" in scan and "seq" not in scan.split("ReadSchema")[1]
 
 
+@pytest.mark.parametrize("name", [
+    "tumor_log_ratios", "site_depth", "cohort_log_ratios", "sex_adjusted_log_ratios", "target_coverage",
+    "approx_depth_quantiles", "loci_log_ratios", "masked_depth", "segmented_log_ratios", "unmatched_log_ratios"])
+def test_reads_far_from_targets_are_not_shuffled(spark, data_root, static_plans, name):
+    lines = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01"))).splitlines()
+    scans = [i for i, l in enumerate(lines) if "FileScan" in l and "cigar" in l.split("ReadSchema")[1] and "start_pos" in l]
+    indent = lambda l: len(l) - len(l.lstrip(" :+-*("))
+    checked = 0
+    for at in scans:
+        above, least = [], indent(lines[at])
+        for line in reversed(lines[:at]):  # the operators that the scan's rows pass, nearest first
+            if indent(line) < least:
+                above.append(line)
+                least = indent(line)
+        first = next(i for i, l in enumerate(above) if "Exchange" in l)
+        if any("Generate" in l for l in above[:first]):  # cut at bins; other scans only list the samples
+            assert any("BroadcastHashJoin" in l and "LeftSemi" in l for l in above[:first]), above
+            checked += 1
+    assert checked
+
+
 @pytest.mark.parametrize("name", ["site_depth", "pileup", "pileup_base_counts", "coverage_runs",
                                   "cohort_log_ratios", "allele_frequency", "copy_number_inputs",
                                   "reads_overlapping_loci", "catalogue_ref_check",

@@ -6,9 +6,10 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from locusdepth.operators.coverage import paired_site_depth, sample_site_depth
-from locusdepth.operators.intervals import coverage_runs, expand_bases, union_intervals
+from locusdepth.operators.intervals import coverage_runs, covered_pieces, expand_bases, union_intervals
 from locusdepth.operators.pileup import overlap_join
 
 SETTINGS = dict(max_examples=12, deadline=None,
@@ -33,7 +34,9 @@ def _depth(ivs, contig, pos, sample):
 def test_sample_site_depth_is_brute_force(spark, ivs, pts, bin_size):
     reads = spark.createDataFrame(ivs, IV_SCHEMA)
     s = spark.createDataFrame(pts, "contig string, pos bigint")
-    got = Counter(tuple(r) for r in sample_site_depth(reads, s, bin_size).collect())
+    targets = covered_pieces(s.select("contig", F.col("pos").alias("start_pos"), (F.col("pos") + 1).alias("end_pos")),
+                             [], bin_size)
+    got = Counter(tuple(r) for r in sample_site_depth(reads, targets, bin_size).collect())
     want = Counter()
     for c, p in set(pts):
         for sample in {"a", "b", "c"}:
