@@ -61,30 +61,59 @@ def tiles(text: np.ndarray, item: np.ndarray, shortest: int = SHORTEST) -> list[
 
 
 class Items:
-    """Benchmark items of one block, with their seeds in hash order."""
+    """Benchmark items of one block, with their seeds in hash order.
+
+    ``short`` holds the items with fewer words than a seed, by their number of words.
+    """
 
     def __init__(self, ids: list, texts: list[str], shortest: int):
         self.ids, self.shortest = ids, shortest
         self.words, self.first = W.word_hashes(*W.text_bytes(pa.array(texts, pa.string())), lower=True)[:2]
         seeds, begin = W.shingles(self.words, self.first, shortest, short=False)
-        owner = np.repeat(np.arange(len(ids)), np.diff(begin))
+        self.owner = np.repeat(np.arange(len(ids)), np.diff(self.first))  # of each word
+        count = np.diff(begin)
+        place = np.arange(len(seeds)) + np.repeat(self.first[:-1] - begin[:-1], count)
         order = np.argsort(seeds, kind="stable")
-        self.seeds, self.owner = seeds[order], owner[order]
+        self.seeds, self.place = seeds[order], place[order]
+        self.short = {}
+        for size in range(1, shortest):
+            some = np.flatnonzero(np.diff(self.first) == size)
+            if len(some):
+                whole = W.shingles(self.words, self.first, size, short=False)
+                self.short[size] = some, whole[0][whole[1][some]]
+
+    def _short_leaks(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Rows that hold a whole item of fewer words than a seed."""
+        for size, (items, whole) in self.short.items():
+            runs, begin = W.shingles(words, first, size, short=False)
+            at = np.flatnonzero(np.isin(runs, whole))
+            row = np.searchsorted(begin, at, "right") - 1
+            for r, run in np.unique(np.stack([row.astype(np.uint64), runs[at]]), axis=1).T:
+                for item in items[whole == run]:
+                    yield int(r), int(item), size, size
+
+    def _likely(self, low: np.ndarray, high: np.ndarray, coverage: float) -> np.ndarray:
+        """Items with enough words under the seeds at these places of the seed order to reach the coverage."""
+        pairs = np.unique(np.stack([low, high]), axis=1)
+        count = pairs[1] - pairs[0]
+        entry = np.repeat(pairs[0] - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
+        under = np.unique(self.place[entry][:, None] + np.arange(self.shortest))
+        items, covered = np.unique(self.owner[under], return_counts=True)
+        return items[covered >= coverage * np.diff(self.first)[items]]
 
     def leaks(self, column: pa.Array, coverage: float) -> Iterator[tuple[int, int, int, int]]:
         """(row, item, words under tiles, words of the item) where the coverage is reached."""
         words, first = W.word_hashes(*W.text_bytes(column), lower=True)[:2]
+        yield from self._short_leaks(words, first)
         seeds, begin = W.shingles(words, first, self.shortest, short=False)
         low, high = (np.searchsorted(self.seeds, seeds, side) for side in ("left", "right"))
         for row in np.unique(np.searchsorted(begin, np.flatnonzero(high > low), "right") - 1):
             a, b = begin[row], begin[row + 1]
             hits = a + np.flatnonzero(high[a:b] > low[a:b])
-            count = high[hits] - low[hits]
-            entry = np.repeat(low[hits] - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-            owner, place = self.owner[entry], np.repeat(hits - a, count)
-            for item in np.unique(owner):
+            for item in self._likely(low[hits], high[hits], coverage):
                 target = self.words[self.first[item]:self.first[item + 1]]
-                shared = np.unique(place[owner == item])
+                own = W.shingles(target, np.array([0, len(target)]), self.shortest, short=False)[0]
+                shared = hits[np.isin(seeds[hits], own)] - a
                 # Only words under a seed of the item can lie under a tile; a gap keeps islands apart.
                 under = np.unique((shared[:, None] + np.arange(self.shortest)).ravel())
                 gaps = np.flatnonzero(np.diff(under) > 1) + 1
@@ -109,8 +138,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                coverage: float = COVERAGE) -> DataFrame:
     """(id, item, covered_words, item_words, coverage) of each text and benchmark item it contains.
 
-    Words are lower-cased (A-Z). Items of fewer than ``shortest`` words are too
-    common to tell and match nothing, nor do null texts. The benchmark is the query
+    Words are lower-cased (A-Z). An item of fewer than ``shortest`` words is found as a
+    whole; null texts and items without words match nothing. The benchmark is the query
     set: it is handed to every task in blocks of bounded size, one pass over
     ``docs`` each, so documents are never shuffled.
     """

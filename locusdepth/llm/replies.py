@@ -29,6 +29,13 @@ def quoted_lines(text: Column) -> Column:
     return F.transform(F.split(F.regexp_replace(text, "\r", ""), "\n"), split)
 
 
+def introduces(lines: Column, at: Column) -> Column:
+    """Whether line ``at`` says who wrote the quote that follows it, blank lines aside."""
+    line = lines[at]
+    after = F.filter(F.slice(lines, at + 2, F.size(lines)), lambda other: other["body"].rlike(r"[^ \t]"))
+    return F.trim(line["body"]).rlike(ATTRIBUTION) & F.coalesce(F.get(after, F.lit(0))["level"] > line["level"], F.lit(False))
+
+
 def passage_key(body: Column) -> Column:
     """Hash of a passage that ignores case and spacing."""
     return F.xxhash64(F.trim(F.regexp_replace(F.lower(body), r"\s+", " ")))
@@ -36,8 +43,11 @@ def passage_key(body: Column) -> Column:
 
 def without_quotes(text: Column) -> Column:
     """The lines that the message itself adds, without the line that introduces a quote."""
-    own = F.filter(quoted_lines(text), lambda line: (line["level"] == 0) & ~line["body"].rlike(ATTRIBUTION))
-    return F.trim(F.array_join(F.transform(own, lambda line: line["body"]), "\n"))
+    def said(lines: Column) -> Column:
+        own = F.filter(lines, lambda line, at: (line["level"] == 0) & ~introduces(lines, at))
+        return F.trim(F.array_join(F.transform(own, lambda line: line["body"]), "\n"))
+    # A one-element transform names the lines, so that they are split once.
+    return F.transform(F.array(quoted_lines(text)), said)[0]
 
 
 def passages(messages: DataFrame, id_col: str, text_col: str, scope_cols: list[str]) -> DataFrame:
@@ -48,9 +58,10 @@ def passages(messages: DataFrame, id_col: str, text_col: str, scope_cols: list[s
     so that a reply to it can be told by what lies below the gap.
     """
     lines = F.transform(
-        F.filter(quoted_lines(F.col(text_col)), lambda line: line["body"].rlike(r"[^ \t]")),
-        lambda line: F.struct(line["level"].alias("level"), passage_key(line["body"]).alias("key"),
-                              F.trim(line["body"]).rlike(ATTRIBUTION).alias("introduces")))
+        F.array(F.filter(quoted_lines(F.col(text_col)), lambda line: line["body"].rlike(r"[^ \t]"))),
+        lambda written_lines: F.transform(written_lines, lambda line, at: F.struct(
+            line["level"].alias("level"), passage_key(line["body"]).alias("key"),
+            introduces(written_lines, at).alias("introduces"))))[0]
     parsed = messages.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.xxhash64(*scope_cols) if scope_cols else F.lit(0)).alias("scope"), lines.alias("lines"))
 

@@ -37,9 +37,12 @@ def resolve_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     Of records with equal payloads the one with the smallest id has a null
     ``refers_to``; so has every payload below ``least_bytes``. A null payload counts
-    as empty. Only digests held more than once are joined back.
+    as empty. Only digests held more than once are joined back. ``payload_bytes`` is
+    the payload's length.
     """
-    digested = records.withColumn("payload", F.coalesce("payload", F.lit(""))).withColumn("digest", base32_sha1(F.col("payload")))
+    digested = (records.withColumn("payload", F.coalesce("payload", F.lit("")))
+                .withColumn("payload_bytes", F.octet_length("payload").cast("long"))
+                .withColumn("digest", base32_sha1(F.col("payload"))))
     repeated = (digested.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
                 .agg(F.min("id").alias("refers_to"), F.count("*").alias("held")).where("held > 1").drop("held"))
     return (digested.join(repeated, "digest", "left")
@@ -58,7 +61,7 @@ def write_archive(resolved: DataFrame, path: str, date: str) -> None:
     """
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "),
-                    F.octet_length("payload").cast("string"), F.lit(END + END))
+                    F.coalesce(F.col("payload_bytes").cast("string"), F.lit("0")), F.lit(END + END))
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     header = lambda name, value: F.concat(F.lit(f"{END}{name}: "), value)
     head = F.concat(
@@ -99,6 +102,8 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     A response's digest and length are taken from its payload, and the digest must
     equal that in its header; those of a revisit describe the payload it stands for.
     ``payloads=False`` leaves the last column null. One file is held in memory at a time.
+    Archives of other writers may hold records of other types, such as ``warcinfo`` or
+    ``request``, which are passed over, and names that are not numbers, whose ``id`` is null.
     """
     def number(name: str | None) -> int | None:
         found = (name or "").removeprefix("<urn:record:").rstrip(">")
@@ -111,13 +116,19 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
             for content in batch.column(0):
                 rows, held = [], 0
                 for headers, block in parse_records(gzip.open(io.BytesIO(content.as_buffer()))):
+                    if headers["warc-type"] not in ("response", "revisit"):
+                        continue
                     http, _, payload = block.partition(b"\r\n\r\n")
-                    digest = headers["warc-payload-digest"].removeprefix("sha1:")
+                    stated = headers.get("warc-payload-digest", "")
+                    digest = stated.removeprefix("sha1:") or None
                     size = len(payload)
                     if headers["warc-type"] == "revisit":
-                        size = next(int(x.partition(b":")[2]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-                    elif base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-                        raise ValueError(f"damaged payload in {headers['warc-record-id']}")
+                        size = next((int(x.partition(b":")[2]) for x in http.split(b"\r\n")
+                                     if x.lower().startswith(b"content-length:")), None)
+                    else:
+                        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                        if stated.startswith("sha1:") and stated[5:].upper() != digest:
+                            raise ValueError(f"damaged payload in {headers['warc-record-id']}")
                     rows.append((number(headers["warc-record-id"]), headers.get("warc-target-uri"), headers["warc-type"],
                                  number(headers.get("warc-refers-to")), digest, size, payload.decode() if payloads else None))
                     held += len(payload) if payloads else 0
@@ -134,10 +145,14 @@ def deduplicate_archive(spark: SparkSession, source: str, target: str, date: str
     """Rewrite the responses of an archive folder with repeated payloads as revisits, under fresh headers.
 
     Revisit records already in the source are joined to their responses first, so
-    that they may end up referring to an earlier one.
+    that they may end up referring to an earlier one. Those whose response lies outside
+    the folder stay revisits, with their old digest, length and reference.
     """
     records = read_archive(spark, source)
-    stored = records.where("refers_to is null").select("id", "url", "payload")
-    revisits = (records.where("refers_to is not null").select("id", "url", "refers_to")
-                .join(stored.select(F.col("id").alias("refers_to"), "payload"), "refers_to").select("id", "url", "payload"))
-    write_archive(resolve_revisits(stored.unionByName(revisits), least_bytes), target, date)
+    stored = records.where("record_type = 'response'").select("id", "url", "payload")
+    revisits = (records.where("record_type = 'revisit'").drop("payload", "record_type")
+                .join(stored.select(F.col("id").alias("refers_to"), "payload"), "refers_to", "left"))
+    resolved = resolve_revisits(stored.unionByName(
+        revisits.where("payload is not null").select("id", "url", "payload")), least_bytes)
+    outside = revisits.where("payload is null").withColumnRenamed("payload_digest", "digest")
+    write_archive(resolved.unionByName(outside), target, date)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from locusdepth.llm import leaks
 
@@ -44,6 +45,33 @@ def test_tiling_covers_as_much_as_the_plain_version():
         assert (sum(n for *_, n in found) > 0) == (longest > 0)
 
 
+def test_coverage_equals_tiling_every_item(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(12)]
+    prose = lambda n: " ".join(rng.choices(words, range(1, 13), k=n))
+    items = [prose(n) for n in (1, 2, 3, 4, 5, 5, 6, 8, 12, 20) for _ in range(3)]
+    texts = [" ".join(rng.choice((*items, prose(4))) for _ in range(rng.randint(0, 4))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.covered_words) for r in leaks.find_leaks(docs, bench).collect())
+    number = {w: i for i, w in enumerate(words)}
+    coded = [np.array([number[w] for w in t.split()], np.uint64) for t in (*texts, *items)]
+    want = []
+    for i, text in enumerate(coded[:60]):
+        for j, item in enumerate(coded[60:]):
+            covered = sum(t[2] for t in leaks.tiles(text, item, min(5, len(item))))
+            if covered >= 0.6 * len(item):
+                want.append((i, j, covered))
+    assert got == sorted(want)
+
+
+def test_many_items_that_begin_alike_are_not_tiled(monkeypatch):
+    opening = "which of these words is the right answer"
+    items = leaks.Items(list(range(3000)), [f"{opening} " + " ".join(f"x{i}y{j}" for j in range(20)) for i in range(3000)], 5)
+    monkeypatch.setattr(leaks, "tiles", None)
+    assert list(items.leaks(pa.array([f"so {opening} then"]), 0.6)) == []
+
+
 def test_whole_reordered_and_partial_passages(spark, monkeypatch):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefghijk") for _ in range(5))

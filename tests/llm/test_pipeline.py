@@ -28,6 +28,14 @@ def test_stages_take_out_junk_copies_and_leaks(spark, scratch):
     assert kept[1] == [*range(60), 400] and kept[2] == [*range(60)]
 
 
+def test_texts_that_share_an_id_or_have_none_stay(spark, scratch):
+    one, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    docs = spark.createDataFrame([(1, one), (1, other), (None, other + " end"), (None, "c " * 9), (2, None)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, scratch).collect()
+    assert len(kept) == 4 and sum(r.text is not None and r.text.startswith("b0") for r in kept) == 1
+    assert {r.text for r in kept} >= {one, "c " * 9, None}
+
+
 def test_empty_documents_run_through(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, "x")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")

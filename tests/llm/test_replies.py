@@ -25,6 +25,13 @@ def test_replies_find_their_parents(spark):
         10: (10, 0, None, "hello"), 11: (1, 3, 3, "ok")}
 
 
+def test_only_lines_before_a_quote_introduce_it(spark):
+    text = "On Tuesday she wrote:\nI am late.\nOn Monday he wrote:\n\n> Come early.\nOn Friday they wrote:"
+    df = spark.createDataFrame([(1, text), (2, None)], "id long, text string")
+    got = df.orderBy("id").select(replies.without_quotes(df.text)).collect()
+    assert [r[0] for r in got] == ["On Tuesday she wrote:\nI am late.\n\nOn Friday they wrote:", None]
+
+
 def test_long_chains_and_an_empty_table(spark):
     chain = [(i, "a", f"> line {i - 1}\nline {i}", "x") for i in range(1, 40)]
     got = replies.conversations(spark.createDataFrame(chain, SCHEMA), "id", "text", ["box"]).collect()
