@@ -24,14 +24,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class (five-word shingles, 0.8 similar).
+    """The first document of each near-duplicate class (five-word shingles, 0.8 similar).
 
-    Rows that share an id leave one; rows without an id all stay.
+    Rows are told apart by a number written with them, so different texts that share
+    an id, or have none, all stay.
     """
-    first = (jaccard.near_duplicates(docs).where("doc_id = component_id")
-             .select(F.col("doc_id").alias("_first")).distinct())
-    kept = docs.where("doc_id is not null").join(first, F.col("doc_id") == F.col("_first"), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    first = jaccard.near_duplicates(rows, "_row").where("_row = component_id").select("_row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
