@@ -19,6 +19,7 @@ from locusdepth.llm.store import written
 
 GROUP = 64
 BROADCAST_SOURCES = 100_000
+REPEATS = 1000  # rows with one key that may trade in one group
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -124,6 +125,25 @@ def round_parts(rows: DataFrame, seed: int = 0) -> DataFrame:
     return last.select("source", "size", "id", "part")
 
 
+def _apart(rows: DataFrame) -> DataFrame:
+    """``rows`` (row, key, ...) with keys of their own for rows whose key is very frequent.
+
+    Equal rows would otherwise all trade in one group. They are numbered, those of each
+    writing task apart, and the number joins the key; which row gets which number makes
+    no difference. The table of frequent keys has at most one row for every 1,000 of
+    ``rows``.
+    """
+    frequent = rows.groupBy("key").count().where(F.col("count") > REPEATS).select("key", F.lit(True).alias("frequent"))
+    marked = rows.join(F.broadcast(frequent), "key", "left").withColumn("task", F.shiftright("row", 33))
+    equal = marked.where("frequent")
+    before = Window.partitionBy("key").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = equal.groupBy("key", "task").count().select(
+        "key", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    number = F.col("start") + F.row_number().over(Window.partitionBy("key", "task").orderBy("row"))
+    numbered = equal.join(starts, ["key", "task"]).withColumn("key", F.xxhash64("key", number))
+    return marked.where("frequent is null").select(*rows.columns).unionByName(numbered.select(*rows.columns))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 most: int = 3, seed: int = 0, key_cols: list[str] | None = None) -> DataFrame:
     """(id, size, source_size, target, copies) of every row: how often the mix takes it.
@@ -136,13 +156,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     sized = written(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-        F.xxhash64(*(key_cols or [id_col, source_col, text_col])).alias("key")), "sized")
+        F.xxhash64(*(key_cols or [id_col, source_col, text_col])).alias("key"),
+        F.monotonically_increasing_id().alias("row")), "sized")
     targets = source_targets(sized.select("source", "size"), most)
     targets = written(targets.select(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("source"), "source_size", "target",
         F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate")), "targets")
     sources = targets.count()
-    named = sized.withColumn("source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")))
+    named = _apart(sized).drop("row").withColumn("source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")))
     rated = (_by_source(named, targets.select("source", "rate"), sources)
              .withColumn("part", F.when(F.col("size") > 0, F.col("rate") - F.floor("rate")).otherwise(0.0)))
     rounded = round_parts(rated.where("part > 0").select("source", "size", "key", "id", "part"), seed)

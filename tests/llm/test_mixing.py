@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from locusdepth.llm import mixing
 
@@ -78,6 +79,18 @@ def test_corpus_repeats_rows_and_odd_tables_work(spark, docs):
     assert [tuple(r) for r in mixing.mix_sources(only_null).collect()] == [(None, 0, 0, 0.0, 0)] * 2
 
 
+def test_equal_rows_trade_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "REPEATS", 20)
+    rows = [(1, "one two", "a", "x")] * 3000 + [(i, "one two three", "b", "x") for i in range(1000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    largest = mixing._apart(df.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("key")))
+    assert largest.groupBy("key").count().agg(F.max("count")).first()[0] == 1
+    runs = [sorted(map(tuple, mixing.mix_sources(df.repartition(n)).collect())) for n in (3, 7)]
+    assert runs[0] == runs[1] and len(runs[0]) == 4000
+    taken, target = sum(r[1] * r[4] for r in runs[0] if r[1] == 2), next(r[3] for r in runs[0] if r[1] == 2)
+    assert abs(taken - target) <= 2
+
+
 def test_rows_without_an_id_or_with_a_shared_one_keep_their_texts(spark):
     rows = [(None if i % 2 else 7, f"text {i}", "a", "x") for i in range(20)]
     got = mixing.take_mix(spark.createDataFrame(rows, SCHEMA)).collect()
