@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from locusdepth.sources.bgzf import read_compressed_lines
+
 
 def numbered_lines(spark: SparkSession, paths) -> DataFrame:
     """file_name (base name), line_no (1-based), value for every line of the files."""
@@ -32,6 +34,11 @@ def numbered_lines(spark: SparkSession, paths) -> DataFrame:
                     "value"))
 
 
-def read_vcf_files(spark: SparkSession, paths) -> DataFrame:
-    """Catalogue (VCF) text files in the catalogue-lines shape: file_name, line_no, value."""
-    return numbered_lines(spark, paths)
+def read_vcf_files(spark: SparkSession, paths, block_compressed: bool = False) -> DataFrame:
+    """Catalogue (VCF) text files in the catalogue-lines shape: file_name, line_no, value.
+
+    Spark reads a compressed file in one task. Catalogues are published in
+    block-compressed files (``.vcf.gz``), which many tasks can share: for a file or
+    folder of those set ``block_compressed``.
+    """
+    return read_compressed_lines(spark, paths) if block_compressed else numbered_lines(spark, paths)
