@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from locusdepth.operators.intervals import contig_dictionary as _contig_dictionary
-from locusdepth.plans import alleles, audit, catalogue, cohort, depth, duplicates, gc, loci, normals
+from locusdepth.plans import alleles, audit, catalogue, changes, cohort, depth, duplicates, gc, loci, normals
 from locusdepth.plans import preprocess as pp
 from locusdepth.plans import log_ratios as lr
 from locusdepth.plans import copy_number, loci_ratios, reference, segments, sex, sites
@@ -382,3 +382,27 @@ def copy_number_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purity, ploidy and allele-specific copy number of every paired tumor's segments."""
     return copy_number.copy_number_profile(_spread_reads(spark, tables_dir), _loci(spark, tables_dir),
                                            _vcf(spark, tables_dir), _t(spark, tables_dir, "specimens"))
+
+
+# ---- copy changes of the cohort ---------------------------------------------------------
+
+def gene_log_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """LogR of every catalogue gene in every paired tumor, relative to the tumor's whole."""
+    return changes.gene_log_ratios(_reads(spark, tables_dir), _loci(spark, tables_dir), _vcf(spark, tables_dir),
+                                   _t(spark, tables_dir, "specimens"))
+
+
+def recurrent_copy_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each stretch of the genome, how many patients' tumors gained or lost it."""
+    return changes.recurrent_changes(segmented_log_ratios(spark, tables_dir), _t(spark, tables_dir, "specimens"))
+
+
+def copy_number_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort's four copy-number inputs as matrices, sites by tumors.
+
+    The inputs are written to the shared folder first, since the list of tumors and
+    the sites both come from them.
+    """
+    path = fresh_dir(spark, "copy-number-inputs")
+    cohort_copy_number_inputs(spark, tables_dir).write.parquet(path)
+    return changes.copy_number_matrices(spark.read.parquet(path))

@@ -796,6 +796,37 @@ SELECT tumor_sample_id, contig, pos, {_log_r('tumor_depth', 'normal_depth')} AS
 FROM d
 """
 
+GENE_LOG_RATIOS = _with(RECORDS) + f"""
+, parts AS (
+  SELECT {_key('contig')} AS contig, start_pos, end_pos, unnest(string_split(substr(entry, 10), '|')) AS part
+  FROM (SELECT *, unnest(string_split(info, ';')) AS entry FROM alleles) WHERE starts_with(entry, 'GENEINFO=')
+), genes AS (
+  SELECT contig, TRY_CAST(regexp_extract(part, '^(.*):([0-9]+)$', 2) AS BIGINT) AS gene_id,
+         min(regexp_extract(part, '^(.*):([0-9]+)$', 1)) AS symbol, min(start_pos) AS a, max(end_pos) AS b
+  FROM parts GROUP BY 1, 2 HAVING gene_id IS NOT NULL
+), depths AS (SELECT * FROM ({COHORT_LOG_RATIOS})
+), whole AS (SELECT tumor_sample_id, sum(tumor_depth) AS t, sum(normal_depth) AS n FROM depths GROUP BY 1
+), per_gene AS (
+  SELECT tumor_sample_id, d.contig, gene_id, symbol, count(*) AS sites, CAST(sum(tumor_depth) AS BIGINT) AS tumor_depth,
+         CAST(sum(normal_depth) AS BIGINT) AS normal_depth
+  FROM depths d JOIN genes g ON g.contig = d.contig AND d.pos >= a AND d.pos < b GROUP BY ALL
+)
+SELECT p.*, CASE WHEN normal_depth = 0 THEN NULL WHEN tumor_depth = 0 THEN CAST('-inf' AS DOUBLE)
+                 ELSE log2((tumor_depth / normal_depth) / (t / n)) END AS log_r
+FROM per_gene p JOIN whole USING (tumor_sample_id)
+"""
+
+_TUMORS = "(SELECT list(DISTINCT tumor_sample_id ORDER BY tumor_sample_id) FROM inputs)"
+
+COPY_NUMBER_MATRICES = f"""WITH inputs AS ({COHORT_COPY_NUMBER_INPUTS}), long AS (
+  UNPIVOT inputs ON tumor_log_r, normal_log_r, tumor_baf, normal_baf INTO NAME matrix VALUE v
+), sites AS (SELECT DISTINCT contig, pos, matrix FROM inputs,
+  (SELECT unnest(['tumor_log_r', 'normal_log_r', 'tumor_baf', 'normal_baf']) AS matrix)
+), cells AS (SELECT *, unnest({_TUMORS}) AS tumor_sample_id FROM sites)
+SELECT c.matrix, c.contig, c.pos, list(v ORDER BY tumor_sample_id) AS values
+FROM cells c LEFT JOIN long USING (matrix, contig, pos, tumor_sample_id) GROUP BY ALL
+"""
+
 
 def statements() -> dict[str, str]:
     """Every reference statement by job name."""

@@ -19,6 +19,8 @@ def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
