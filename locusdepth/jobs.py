@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from locusdepth.operators.intervals import contig_dictionary as _contig_dictionary
-from locusdepth.plans import alleles, audit, catalogue, changes, cohort, depth, duplicates, gc, loci, normals
+from locusdepth.operators.order import genome_sorted
+from locusdepth.plans import alleles, audit, catalogue, changes, cohort, depth, duplicates, gc, loci, merge, normals
 from locusdepth.plans import preprocess as pp
 from locusdepth.plans import log_ratios as lr
-from locusdepth.plans import copy_number, loci_ratios, reference, segments, sex, sites
+from locusdepth.plans import copy_number, loci_ratios, reference, segments, sex, sites, variants
 from locusdepth.session import fresh_dir
+from locusdepth.sinks.text import write_catalogue
 from locusdepth.sources import alignments, loci as loci_source, vcf
 from locusdepth.sources.tables import read_table, spread, table_path
 from locusdepth.streaming import incremental
@@ -232,6 +234,15 @@ def catalogue_ref_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reference.catalogue_ref_check(_vcf(spark, tables_dir), _t(spark, tables_dir, "ref_chunks"))
 
 
+def merged_catalogue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every variant of all catalogue files once, in genome order, also written as catalogue text."""
+    out = out_dir or fresh_dir(spark, "merged-catalogue")
+    merge.merged_catalogue(_vcf(spark, tables_dir), _t(spark, tables_dir, "ref_chunks")).write.parquet(f"{out}/table")
+    merged = spark.read.parquet(f"{out}/table")
+    write_catalogue(merged, f"{out}/text")
+    return genome_sorted(merged, "contig", "pos", "ref", "alt")
+
+
 # ---- reference and dictionary ---------------------------------------------------------------
 
 def reference_bases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,6 +287,12 @@ def copy_number_inputs(spark: SparkSession, tables_dir: str, tumor: str = DEFAUL
                                       tumor, normal)
 
 
+def tumor_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point variants of every tumor: inherited, new in the tumor, or undecided."""
+    return variants.tumor_variants(_reads(spark, tables_dir), _t(spark, tables_dir, "ref_chunks"),
+                                   _t(spark, tables_dir, "specimens"))
+
+
 def cohort_copy_number_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The copy-number inputs for every tumor/normal pair."""
     return alleles.cohort_copy_number_inputs(_spread_reads(spark, tables_dir), _vcf(spark, tables_dir),

@@ -816,6 +816,29 @@ SELECT p.*, CASE WHEN normal_depth = 0 THEN NULL WHEN tumor_depth = 0 THEN CAST(
 FROM per_gene p JOIN whole USING (tumor_sample_id)
 """
 
+TUMOR_VARIANTS = _with("aligned AS (SELECT DISTINCT * FROM aligned_reads WHERE (flag & 3844) = 0)",
+                       READS.replace("FROM aligned_reads", "FROM aligned"), BLOCKS, PAIRS, CHUNKS, """
+genome AS (
+  SELECT contig, pos, upper(max(base)) AS ref FROM (
+    SELECT contig, unnest(range(c_start, c_end)) AS pos, unnest(string_split(bases, '')) AS base FROM chunks)
+  GROUP BY contig, pos HAVING ref IN ('A', 'C', 'G', 'T')
+)""", _site_bases("genome")) + """
+, n AS (
+  SELECT sample_id, contig, pos, ref, base, count(*) AS n FROM site_base
+  WHERE base IN ('A', 'C', 'G', 'T') GROUP BY ALL
+), d AS (SELECT *, CAST(sum(n) OVER (PARTITION BY sample_id, contig, pos) AS BIGINT) AS depth FROM n
+), v AS (
+  SELECT p.tumor_sample_id, t.contig, t.pos, t.ref, t.base AS alt, t.n AS tumor_alt, t.depth AS tumor_depth,
+         coalesce(any_value(o.n) FILTER (WHERE o.base = t.base), 0) AS normal_alt,
+         coalesce(max(o.depth), 0) AS normal_depth
+  FROM d t JOIN pairs p ON p.tumor_sample_id = t.sample_id
+  LEFT JOIN d o ON o.sample_id = p.normal_sample_id AND o.contig = t.contig AND o.pos = t.pos
+  WHERE t.base <> t.ref AND t.n >= 3 AND 10 * t.n >= t.depth GROUP BY ALL
+)
+SELECT *, CASE WHEN normal_alt >= 1 AND 10 * normal_alt >= normal_depth THEN 'inherited'
+               WHEN normal_depth >= 8 THEN 'new' ELSE 'undecided' END AS status FROM v
+"""
+
 _TUMORS = "(SELECT list(DISTINCT tumor_sample_id ORDER BY tumor_sample_id) FROM inputs)"
 
 COPY_NUMBER_MATRICES = f"""WITH inputs AS ({COHORT_COPY_NUMBER_INPUTS}), long AS (
