@@ -22,7 +22,8 @@ def _running(w):
 
 
 def paired_site_depth(reads: DataFrame, sites: DataFrame, tumor: str, normal: str | None,
-                      bin_size: int = SWEEP_BIN, bins: DataFrame | None = None) -> DataFrame:
+                      bin_size: int = SWEEP_BIN, bins: DataFrame | None = None,
+                      keep_bin: bool = False) -> DataFrame:
     """Depth of two samples at each site: contig, pos, tumor_depth, normal_depth.
 
     ``reads`` are aligned intervals (sample_id, contig, start_pos, end_pos),
@@ -34,7 +35,8 @@ def paired_site_depth(reads: DataFrame, sites: DataFrame, tumor: str, normal: st
     the map side, which also removes repeated sites); the running sums then
     run over at most one row per position of a bin. Reads far from every site are
     left out before the shuffle; ``bins``, the set of the sites' bins, is made from
-    the sites unless the caller has a cheaper source for it.
+    the sites unless the caller has a cheaper source for it. ``keep_bin`` keeps the
+    column ``bin``: rows are partitioned by (contig, bin), so joins on them need no shuffle.
     """
     wanted = [tumor] if normal is None else [tumor, normal]
     s = F.col("sample_id")
@@ -51,11 +53,11 @@ def paired_site_depth(reads: DataFrame, sites: DataFrame, tumor: str, normal: st
                .agg(F.sum("dt").alias("dt"), F.sum("dn").alias("dn"),
                     F.max("site").alias("site")))
     w = _running(Window.partitionBy("contig", "bin").orderBy("pos"))
-    swept = per_pos.select("contig", "pos", "site",
+    swept = per_pos.select("contig", "bin", "pos", "site",
                            F.sum("dt").over(w).cast("bigint").alias("tumor_depth"),
                            F.sum("dn").over(w).cast("bigint").alias("normal_depth"))
     return (swept.where(F.col("site") & ((F.col("tumor_depth") + F.col("normal_depth")) > 0))
-            .select("contig", "pos", "tumor_depth", "normal_depth"))
+            .select("contig", *["bin"] * keep_bin, "pos", "tumor_depth", "normal_depth"))
 
 
 def runs_at_targets(runs: DataFrame, targets: DataFrame) -> DataFrame:

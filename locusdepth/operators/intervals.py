@@ -69,6 +69,29 @@ def within_bins(pieces: DataFrame, bins: DataFrame) -> DataFrame:
                        & F.expr("shiftrightunsigned(bits, cast(bin & 63 as int)) & 1 = 1"), "left_semi")
 
 
+def base_set(intervals: DataFrame, bin_size: int = SWEEP_BIN) -> DataFrame:
+    """The bases that intervals cover as one bitmap per genome bin: contig, bin, words.
+
+    ``words`` maps a stretch of 64 bases to its bits; :func:`in_base_set` looks a base
+    up. No row per base is made, however long the intervals. ``bin_size`` is a
+    multiple of 64.
+    """
+    first, last = [F.pmod(F.col(c), F.lit(64)).cast("int") for c in ("start_pos", "last_pos")]
+    bits = F.call_function("shiftleft", F.lit(-1).cast("long"), first).bitwiseAND(
+        F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), F.lit(63) - last))
+    words = (bin_pieces(intervals, [], 64).withColumn("last_pos", F.col("end_pos") - 1)
+             .groupBy("contig", F.col("bin").alias("word")).agg(F.bit_or(bits).alias("bits")))
+    return (words.groupBy("contig", bin_of("word", bin_size // 64).alias("bin"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words")))
+
+
+def in_base_set(pos: str = "pos", words: str = "words") -> Column:
+    """Whether a base is in the bitmap of its bin; a missing bitmap holds none."""
+    bits = F.col(words)[bin_of(pos, 64)]
+    bit = F.call_function("shiftrightunsigned", bits, F.pmod(F.col(pos), F.lit(64)).cast("int"))
+    return F.coalesce(bit.bitwiseAND(F.lit(1).cast("long")) == 1, F.lit(False))
+
+
 def bin_events(intervals: DataFrame, keys: list[str], bin_size: int = SWEEP_BIN,
                bins: DataFrame | None = None) -> DataFrame:
     """+1/-1 events of the bin pieces: keys, contig, bin, pos, delta.

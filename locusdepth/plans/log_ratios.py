@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 from locusdepth.functions.ratios import integer_log_ratio, log_ratio
 from locusdepth.functions.text import position_label, tsv_line
 from locusdepth.operators.coverage import paired_site_depth
-from locusdepth.operators.intervals import SWEEP_BIN, bin_pieces, bin_set
+from locusdepth.operators.intervals import SWEEP_BIN, base_set, bin_pieces, bin_set, in_base_set
 from locusdepth.operators.order import genome_sorted, with_genome_ordinal
-from locusdepth.plans.sites import capture_site_rows, catalogue_sites
+from locusdepth.plans.sites import capture_site_rows, catalogue_intervals
 from locusdepth.sources.alignments import aligned_intervals, primary_filter
 from locusdepth.sources.loci import capture_intervals
 
 
 def paired_depth(reads: DataFrame, loci_lists: DataFrame, tumor: str, normal: str | None,
-                 primary_only: bool = False) -> DataFrame:
+                 primary_only: bool = False, keep_bin: bool = False) -> DataFrame:
     """contig, pos, tumor_depth, normal_depth at capture sites covered by either sample."""
     if primary_only:
         reads = reads.where(primary_filter())
     bins = bin_set(bin_pieces(capture_intervals(loci_lists), [], SWEEP_BIN))
     return paired_site_depth(aligned_intervals(reads), capture_site_rows(loci_lists),
-                             tumor, normal, bins=bins)
+                             tumor, normal, bins=bins, keep_bin=keep_bin)
 
 
 def tumor_log_ratios(reads: DataFrame, loci_lists: DataFrame, tumor: str, normal: str,
@@ -61,15 +61,15 @@ def normal_log_ratios(reads: DataFrame, loci_lists: DataFrame, tumor: str,
 
 
 def _on_catalogue(d: DataFrame, vcf_lines: DataFrame) -> DataFrame:
-    snp = catalogue_sites(vcf_lines).withColumn("on_snp", F.lit(True))
-    return (d.join(snp, ["contig", "pos"], "left")
-            .withColumn("on_snp", F.coalesce("on_snp", F.lit(False))))
+    """``d`` (contig, bin, pos, ...) with ``on_snp``; one bitmap of catalogue bases a bin is joined."""
+    known = base_set(catalogue_intervals(vcf_lines))
+    return d.join(known, ["contig", "bin"], "left").withColumn("on_snp", in_base_set()).drop("words")
 
 
 def known_site_log_ratios(reads: DataFrame, loci_lists: DataFrame, vcf_lines: DataFrame,
                           tumor: str, normal: str) -> DataFrame:
     """LogR and depths zeroed where the site is not a non-intronic catalogue base."""
-    d = _on_catalogue(paired_depth(reads, loci_lists, tumor, normal), vcf_lines)
+    d = _on_catalogue(paired_depth(reads, loci_lists, tumor, normal, keep_bin=True), vcf_lines)
     on = F.col("on_snp")
     return genome_sorted(d.select(
         "contig", "pos",
@@ -83,7 +83,7 @@ def known_site_log_ratios(reads: DataFrame, loci_lists: DataFrame, vcf_lines: Da
 def masked_depth(reads: DataFrame, loci_lists: DataFrame, vcf_lines: DataFrame,
                  sample: str) -> DataFrame:
     """One sample's depth at capture sites it covers, 0 off the catalogue."""
-    d = _on_catalogue(paired_depth(reads, loci_lists, sample, None), vcf_lines)
+    d = _on_catalogue(paired_depth(reads, loci_lists, sample, None, keep_bin=True), vcf_lines)
     return genome_sorted(d.select(
         "contig", "pos",
         F.when(F.col("on_snp"), F.col("tumor_depth")).otherwise(F.lit(0).cast("bigint"))

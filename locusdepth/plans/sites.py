@@ -40,11 +40,14 @@ def loci_from_vcf(vcf_lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "alt", "contig", "start_pos", "end_pos"))
 
 
+def catalogue_intervals(vcf_lines: DataFrame) -> DataFrame:
+    """Stretches that non-intronic catalogue records name: contig (key), start_pos, end_pos."""
+    return loci_from_vcf(vcf_lines).select(contig_key("contig").alias("contig"), "start_pos", "end_pos")
+
+
 def catalogue_sites(vcf_lines: DataFrame) -> DataFrame:
     """Distinct bases of non-intronic catalogue records: contig (key), pos."""
-    loci = loci_from_vcf(vcf_lines).select(contig_key("contig").alias("contig"),
-                                           "start_pos", "end_pos")
-    return interval_bases(loci, []).distinct()
+    return interval_bases(catalogue_intervals(vcf_lines), []).distinct()
 
 
 def snv_records(vcf_lines: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from locusdepth.operators.coverage import paired_site_depth, sample_site_depth
-from locusdepth.operators.intervals import coverage_runs, covered_pieces, expand_bases, union_intervals
+from locusdepth.operators.intervals import (
+    base_set, bin_of, coverage_runs, covered_pieces, expand_bases, in_base_set, union_intervals,
+)
 from locusdepth.operators.pileup import overlap_join
 
 SETTINGS = dict(max_examples=12, deadline=None,
@@ -139,3 +141,15 @@ def test_hot_bin_depth_is_exact(spark):
         if t + n:
             want[(c, p)] = (t, n)
     assert got == want
+
+
+@settings(**SETTINGS)
+@given(ivs=st.lists(st.tuples(st.sampled_from(["1", "2"]), st.integers(-3, 400), st.integers(0, 300)), max_size=6),
+       bin_size=st.sampled_from([64, 128, 4096]))
+def test_base_sets_hold_the_covered_bases(spark, ivs, bin_size):
+    rows = [(c, a, a + n) for c, a, n in ivs]
+    known = base_set(spark.createDataFrame(rows, "contig string, start_pos bigint, end_pos bigint"), bin_size)
+    sites = spark.range(-5, 720).select(F.explode(F.array(F.lit("1"), F.lit("2"))).alias("contig"), F.col("id").alias("pos"))
+    found = (sites.withColumn("bin", bin_of("pos", bin_size)).join(known, ["contig", "bin"], "left")
+             .where(in_base_set()).select("contig", "pos").collect())
+    assert sorted(map(tuple, found)) == sorted({(c, p) for c, a, b in rows for p in range(a, b)})
