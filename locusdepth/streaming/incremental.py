@@ -22,10 +22,23 @@ from locusdepth.session import shared_dir
 from locusdepth.sources.alignments import aligned_intervals
 
 
+def _located(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _located(spark, path)
+    return bool(fs.exists(p))
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    fs, p = _located(spark, path)
+    fs.delete(p, True)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _located(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
@@ -78,8 +91,9 @@ def stream_site_depth(spark: SparkSession, reads_path: str, loci_lists: DataFram
 
     Writes per-batch depth to ``<out_dir>/depth_batches``, after every
     ``merge_every`` batches the sum so far to ``<out_dir>/depth_merged``, and its
-    checkpoint to ``<out_dir>/checkpoint``. Older merged tables are kept, since a
-    reader may still use them. Returns the streaming query (finished when
+    checkpoint to ``<out_dir>/checkpoint``. The last two merged tables and the batches
+    after the older one are kept for readers and replays; what came before is removed,
+    if this run wrote it. Returns the streaming query (finished when
     ``available_now``).
     """
     base = out_dir.rstrip("/")
@@ -87,14 +101,23 @@ def stream_site_depth(spark: SparkSession, reads_path: str, loci_lists: DataFram
     # folder, so batches read it instead of parsing the loci lists again.
     shared_dir(spark)
     targets = capture_pieces(loci_lists).checkpoint(eager=True)
+    written: dict[str, int] = {}  # folders that this run made, by their last batch
+
+    def write(df: DataFrame, path: str, batch_id: int) -> None:
+        if not _exists(spark, path):
+            written[path] = batch_id
+        df.write.mode("overwrite").parquet(path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         d = sample_site_depth(aligned_intervals(batch), targets)
-        d.write.mode("overwrite").parquet(f"{base}/depth_batches/batch_id={batch_id}")
+        write(d, f"{base}/depth_batches/batch_id={batch_id}", batch_id)
         if (batch_id + 1) % merge_every == 0:
             merged = _merged_through(spark, base, before=batch_id)
-            (_summed_depth(spark, base, merged).write.mode("overwrite")
-             .parquet(f"{base}/depth_merged/through-{batch_id}"))
+            write(_summed_depth(spark, base, merged), f"{base}/depth_merged/through-{batch_id}", batch_id)
+            for path in [p for p, last in written.items() if merged is not None and last <= merged]:
+                if not path.endswith(f"/through-{merged}"):
+                    _remove(spark, path)
+                    del written[path]
 
     return _run(_stream(spark, reads_path, files_per_batch), handle, f"{base}/checkpoint",
                 available_now)

@@ -56,3 +56,21 @@ def test_merged_depth_replaces_batches_and_counts_a_replayed_one_once(spark, scr
             os.remove(os.path.join(out, "checkpoint", "commits", name))
         run()
         assert {r.pos: r.depth for r in current_site_depth(spark, out).collect()} == want
+
+
+def test_old_batches_of_a_run_are_removed(spark, scratch):
+    src, out = os.path.join(scratch, "reads"), os.path.join(scratch, "out")
+    add = lambda start: (spark.createDataFrame([read_row("s", "chr1", start, "3M")], READS_SCHEMA)
+                         .coalesce(1).write.mode("append").parquet(src))
+    run = lambda: stream_site_depth(spark, src, loci_df(spark, ["chr1:0-20,"]), out, files_per_batch=1, merge_every=2)
+    add(0)
+    run()
+    for start in range(1, 7):
+        add(start)
+    run()
+    left = lambda name: sorted(f for f in os.listdir(os.path.join(out, name)) if not f.startswith((".", "_")))
+    # Batch 0 stays, as an earlier run wrote it.
+    assert left("depth_batches") == ["batch_id=0", "batch_id=4", "batch_id=5", "batch_id=6"]
+    assert left("depth_merged") == ["through-3", "through-5"]
+    assert {r.pos: r.depth for r in current_site_depth(spark, out).collect()} == {
+        0: 1, 1: 2, 2: 3, 3: 3, 4: 3, 5: 3, 6: 3, 7: 2, 8: 1}
