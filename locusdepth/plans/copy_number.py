@@ -9,6 +9,11 @@ copy numbers lie nearest to whole numbers over all sites.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +25,10 @@ from locusdepth.session import shared_dir
 
 SEGMENT = ["tumor_sample_id", "contig", "start_pos"]
 
+# The purities and ploidies that a fit tries.
+PURITIES = np.arange(10, 101) / 100
+PLOIDIES = np.arange(30, 101) / 20
+
 
 def allele_imbalance(segments: DataFrame, snps: DataFrame) -> DataFrame:
     """Segments with ``snps``, their number of heterozygous sites, and ``imbalance``.
@@ -40,13 +49,11 @@ def allele_imbalance(segments: DataFrame, snps: DataFrame) -> DataFrame:
             .withColumn("snps", F.coalesce("snps", F.lit(0).cast("bigint"))).drop("s", "r"))
 
 
-def _with_copies(segments: DataFrame) -> DataFrame:
-    """``total`` and ``minor`` copies, not yet whole, for the row's purity and ploidy."""
-    purity, normal = F.col("purity"), F.col("normal_copies")
-    mean_copies = 2 * (1 - purity) + purity * F.col("ploidy")
-    here = F.col("ratio") * mean_copies * normal / 2
-    return (segments.withColumn("total", (here - normal * (1 - purity)) / purity)
-            .withColumn("minor", (here * (0.5 - F.col("imbalance")) - (1 - purity)) / purity))
+def _copies(ratio, imbalance, normal, purity, ploidy):
+    """Total and minor copies, not yet whole; takes columns or arrays."""
+    mean_copies = 2 * (1 - purity) + purity * ploidy
+    here = ratio * mean_copies * normal / 2
+    return (here - normal * (1 - purity)) / purity, (here * (0.5 - imbalance) - (1 - purity)) / purity
 
 
 def _whole(copies: Column) -> Column:
@@ -54,6 +61,22 @@ def _whole(copies: Column) -> Column:
     return F.when(copies.isNotNull(), F.greatest(F.round(copies), F.lit(0.0)))
 
 
+def _off(copies: np.ndarray) -> np.ndarray:
+    """Squared distance from the nearest whole number from 0 on."""
+    return (copies - np.maximum(np.rint(copies), 0)) ** 2
+
+
+def grid_distances(segments: pd.DataFrame) -> pd.DataFrame:
+    """Summed distance of one tumor's segments from whole copies, for every purity and ploidy tried."""
+    purity, ploidy = (axis.ravel() for axis in np.meshgrid(PURITIES, PLOIDIES, indexing="ij"))
+    off = np.zeros(len(purity))
+    for ratio, imbalance, normal, sites in zip(segments.ratio, segments.imbalance, segments.normal_copies, segments.sites):
+        total, minor = _copies(ratio, imbalance, normal, purity, ploidy)
+        off += sites * (_off(total) if np.isnan(imbalance) else _off(total - minor) + _off(minor))
+    return pd.DataFrame({"tumor_sample_id": segments.tumor_sample_id.iloc[0], "purity": purity, "ploidy": ploidy,
+                         "off": off, "sites": segments.sites.sum()})
+
+
 def fit_copy_numbers(segments: DataFrame) -> DataFrame:
     """Purity, ploidy and whole copy numbers for segments with ``imbalance`` and ``normal_copies``.
 
@@ -61,26 +84,32 @@ def fit_copy_numbers(segments: DataFrame) -> DataFrame:
     mean copy number; differences in sequencing depth cancel out. Fits of equal
     distance go to the ploidy nearest two, then the highest purity. Purity is tried
     from 0.10 to 1.00 and ploidy from 1.50 to 5.00. A tumor's grid has about 6,500
-    points per segment, summed before the shuffle.
+    points; one task sums them over the segments of one contig.
     """
     ratio, autosome = F.pow(F.lit(2.0), "mean_log_r"), ~F.col("contig").isin("X", "Y", "MT")
     mean = (segments.where(autosome).groupBy("tumor_sample_id")
             .agg((F.sum(ratio * F.col("sites")) / F.sum("sites")).alias("_mean")))
     scaled = segments.join(mean, "tumor_sample_id").withColumn("ratio", ratio / F.col("_mean")).drop("_mean")
-    grid = (scaled.where(autosome)
-            .withColumn("purity", F.explode(F.transform(F.sequence(F.lit(10), F.lit(100)), lambda p: p / 100)))
-            .withColumn("ploidy", F.explode(F.transform(F.sequence(F.lit(30), F.lit(100)), lambda p: p / 20))))
-    total, minor = F.col("total"), F.col("minor")
-    major = total - minor
-    off = F.coalesce(F.pow(major - _whole(major), 2) + F.pow(minor - _whole(minor), 2), F.pow(total - _whole(total), 2))
-    distance = F.round(F.sum(off * F.col("sites")) / F.sum("sites"), 6)
-    fits = _with_copies(grid).groupBy("tumor_sample_id", "purity", "ploidy").agg(distance.alias("distance"))
+    # Workers get this module's code with the job, not from an installed package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    # A stated number of partitions is not merged by size: segments take little room,
+    # but each of them is work for the whole grid.
+    tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    summed = (scaled.where(autosome).select("tumor_sample_id", "contig", "ratio", F.col("imbalance").cast("double").alias("imbalance"),
+                                            "normal_copies", "sites")
+              .repartition(tasks, "tumor_sample_id", "contig").groupBy("tumor_sample_id", "contig")
+              .applyInPandas(grid_distances, "tumor_sample_id string, purity double, ploidy double, off double, sites bigint"))
+    distance = F.round(F.sum("off") / F.sum("sites"), 6)
+    fits = summed.groupBy("tumor_sample_id", "purity", "ploidy").agg(distance.alias("distance"))
     best = fits.groupBy("tumor_sample_id").agg(F.min(F.struct(
         "distance", F.abs(F.col("ploidy") - 2).alias("from_two"), (-F.col("purity")).alias("minus_purity"),
         "ploidy")).alias("fit"))
     fitted = scaled.join(best, "tumor_sample_id").withColumn("purity", -F.col("fit.minus_purity")).withColumn("ploidy", F.col("fit.ploidy"))
-    alleles = F.sort_array(F.when(minor.isNotNull(), F.array(_whole(major), _whole(minor))))
-    return _with_copies(fitted).select(
+    total, minor = _copies(*(F.col(c) for c in ("ratio", "imbalance", "normal_copies", "purity", "ploidy")))
+    fitted = fitted.withColumn("total", total).withColumn("minor", minor)
+    total, minor = F.col("total"), F.col("minor")
+    alleles = F.sort_array(F.when(minor.isNotNull(), F.array(_whole(total - minor), _whole(minor))))
+    return fitted.select(
         *SEGMENT, "end_pos", "sites", "snps", "mean_log_r", "imbalance", "purity", "ploidy",
         F.coalesce(alleles[0] + alleles[1], _whole(total)).cast("int").alias("copies"),
         alleles[1].cast("int").alias("major_copies"), alleles[0].cast("int").alias("minor_copies"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from builders import loci_df, read_row, reads_df
-from locusdepth.plans.copy_number import allele_imbalance, fit_copy_numbers
+from locusdepth.plans.copy_number import allele_imbalance, fit_copy_numbers, grid_distances
 from locusdepth.plans.segments import best_cut, segmented_log_ratios
 
 
@@ -84,3 +85,20 @@ def test_imbalance_leaves_out_the_noise_of_few_reads(spark):
                                         "tumor_alt_count bigint, tumor_baf double")
     got = {r.contig: (r.snps, r.imbalance) for r in allele_imbalance(segments, snps).collect()}
     assert got == {"1": (4, 0.0), "2": (0, None)}
+
+
+def test_one_task_sums_the_whole_grid_for_a_contig():
+    rows = [(0.8, 0.1, 2, 30), (1.7, None, 2, 5)]
+    segments = pd.DataFrame([("t", *r) for r in rows], columns=["tumor_sample_id", "ratio", "imbalance", "normal_copies", "sites"])
+    got = grid_distances(segments.astype({"imbalance": float}))
+    assert len(got) == 91 * 71 and set(got.sites) == {35}
+    for r in got.iloc[::500].itertuples():
+        want = 0.0
+        for ratio, imbalance, normal, sites in rows:
+            here = ratio * (2 * (1 - r.purity) + r.purity * r.ploidy) * normal / 2
+            copies = [(here - normal * (1 - r.purity)) / r.purity]
+            if imbalance is not None:
+                minor = (here * (0.5 - imbalance) - (1 - r.purity)) / r.purity
+                copies = [copies[0] - minor, minor]
+            want += sites * sum((c - max(round(c), 0)) ** 2 for c in copies)
+        assert abs(r.off - want) < 1e-6
