@@ -60,17 +60,18 @@ def paired_site_depth(reads: DataFrame, sites: DataFrame, tumor: str, normal: st
             .select("contig", *["bin"] * keep_bin, "pos", "tumor_depth", "normal_depth"))
 
 
-def runs_at_targets(runs: DataFrame, targets: DataFrame) -> DataFrame:
+def runs_at_targets(runs: DataFrame, targets: DataFrame, keep_bin: bool = False) -> DataFrame:
     """The parts of depth runs that lie on targets; both have contig, bin, start_pos, end_pos.
 
     Runs and targets are cut at the same bins, so an equi-join on (contig, bin)
-    meets every overlap once and no row per site is made.
+    meets every overlap once and no row per site is made. ``keep_bin`` keeps the
+    column ``bin``: rows are partitioned by (contig, bin), so joins on them need no shuffle.
     """
     cut = targets.select("contig", "bin", F.col("start_pos").alias("_from"), F.col("end_pos").alias("_to"))
     return (runs.join(cut, ["contig", "bin"])
             .where((F.col("_from") < F.col("end_pos")) & (F.col("_to") > F.col("start_pos")))
             .withColumn("start_pos", F.greatest("start_pos", "_from"))
-            .withColumn("end_pos", F.least("end_pos", "_to")).drop("bin", "_from", "_to"))
+            .withColumn("end_pos", F.least("end_pos", "_to")).drop("_from", "_to", *["bin"] * (not keep_bin)))
 
 
 def run_bases(runs: DataFrame) -> DataFrame:

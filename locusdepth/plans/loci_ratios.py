@@ -18,17 +18,19 @@ from locusdepth.plans.loci import resolved_loci
 from locusdepth.sources.alignments import aligned_intervals
 
 
-def paired_depth_runs(reads: DataFrame, tumor: str, normal: str, bin_size: int = SWEEP_BIN,
+def paired_depth_runs(reads: DataFrame, tumor: str, normal: str | None, bin_size: int = SWEEP_BIN,
                       bins: DataFrame | None = None) -> DataFrame:
     """Runs covered by either sample: contig, bin, start_pos, end_pos, tumor_depth, normal_depth.
 
     ``bins`` limits them to a set made by :func:`locusdepth.operators.intervals.bin_set`.
+    The two samples may be the same; ``normal=None`` leaves normal_depth at 0.
     """
     s = F.col("sample_id")
-    events = (bin_events(aligned_intervals(reads).where(s.isin(tumor, normal)), ["sample_id"], bin_size, bins)
+    wanted = [tumor] if normal is None else [tumor, normal]
+    events = (bin_events(aligned_intervals(reads).where(s.isin(*wanted)), ["sample_id"], bin_size, bins)
               .groupBy("contig", "bin", "pos")
               .agg(F.sum(F.when(s == tumor, F.col("delta")).otherwise(0)).alias("t"),
-                   F.sum(F.when(s == normal, F.col("delta")).otherwise(0)).alias("n")))
+                   F.sum(F.when(s == F.lit(normal), F.col("delta")).otherwise(0)).alias("n")))
     order = Window.partitionBy("contig", "bin").orderBy("pos")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (events.select("contig", "bin", F.col("pos").alias("start_pos"), F.lead("pos").over(order).alias("end_pos"),

@@ -1,7 +1,8 @@
 """Tumor/normal depth and log2 depth ratio (LogR) at capture sites.
 
 The core is :func:`paired_depth`: one sweep shuffle of the two samples'
-read events with the site markers, then the ratio and a genome-order sort.
+read events, runs of constant depth cut to the capture targets, then the ratio
+at each site and a genome-order sort.
 Variants of the job (integer ratio, the legacy single-sample run,
 filtered reads, catalogue masking, separate tracks, text lines) reuse it.
 """
@@ -13,22 +14,30 @@ from pyspark.sql import functions as F
 
 from locusdepth.functions.ratios import integer_log_ratio, log_ratio
 from locusdepth.functions.text import position_label, tsv_line
-from locusdepth.operators.coverage import paired_site_depth
+from locusdepth.operators.coverage import run_bases, runs_at_targets
 from locusdepth.operators.intervals import SWEEP_BIN, base_set, bin_pieces, bin_set, in_base_set
 from locusdepth.operators.order import genome_sorted, with_genome_ordinal
-from locusdepth.plans.sites import capture_site_rows, catalogue_intervals
-from locusdepth.sources.alignments import aligned_intervals, primary_filter
+from locusdepth.plans.loci_ratios import paired_depth_runs
+from locusdepth.plans.sites import capture_pieces, catalogue_intervals
+from locusdepth.sources.alignments import primary_filter
 from locusdepth.sources.loci import capture_intervals
 
 
+def _target_runs(reads: DataFrame, loci_lists: DataFrame, tumor: str, normal: str | None) -> DataFrame:
+    """Runs of constant depth of both samples on capture targets, with their genome bin."""
+    bins = bin_set(bin_pieces(capture_intervals(loci_lists), [], SWEEP_BIN))
+    return runs_at_targets(paired_depth_runs(reads, tumor, normal, bins=bins), capture_pieces(loci_lists), keep_bin=True)
+
+
 def paired_depth(reads: DataFrame, loci_lists: DataFrame, tumor: str, normal: str | None,
-                 primary_only: bool = False, keep_bin: bool = False) -> DataFrame:
-    """contig, pos, tumor_depth, normal_depth at capture sites covered by either sample."""
+                 primary_only: bool = False) -> DataFrame:
+    """contig, pos, tumor_depth, normal_depth at capture sites covered by either sample.
+
+    Single sites first appear after the last grouping, so no task holds those of many targets.
+    """
     if primary_only:
         reads = reads.where(primary_filter())
-    bins = bin_set(bin_pieces(capture_intervals(loci_lists), [], SWEEP_BIN))
-    return paired_site_depth(aligned_intervals(reads), capture_site_rows(loci_lists),
-                             tumor, normal, bins=bins, keep_bin=keep_bin)
+    return run_bases(_target_runs(reads, loci_lists, tumor, normal)).select("contig", "pos", "tumor_depth", "normal_depth")
 
 
 def tumor_log_ratios(reads: DataFrame, loci_lists: DataFrame, tumor: str, normal: str,
@@ -60,16 +69,16 @@ def normal_log_ratios(reads: DataFrame, loci_lists: DataFrame, tumor: str,
     return genome_sorted(d.select("contig", "pos", F.lit(0.0).alias("log_r")))
 
 
-def _on_catalogue(d: DataFrame, vcf_lines: DataFrame) -> DataFrame:
-    """``d`` (contig, bin, pos, ...) with ``on_snp``; one bitmap of catalogue bases a bin is joined."""
+def _on_catalogue(runs: DataFrame, vcf_lines: DataFrame) -> DataFrame:
+    """The sites of ``runs`` with ``on_snp``; one bitmap of catalogue bases a bin is joined."""
     known = base_set(catalogue_intervals(vcf_lines))
-    return d.join(known, ["contig", "bin"], "left").withColumn("on_snp", in_base_set()).drop("words")
+    return run_bases(runs.join(known, ["contig", "bin"], "left")).withColumn("on_snp", in_base_set()).drop("bin", "words")
 
 
 def known_site_log_ratios(reads: DataFrame, loci_lists: DataFrame, vcf_lines: DataFrame,
                           tumor: str, normal: str) -> DataFrame:
     """LogR and depths zeroed where the site is not a non-intronic catalogue base."""
-    d = _on_catalogue(paired_depth(reads, loci_lists, tumor, normal, keep_bin=True), vcf_lines)
+    d = _on_catalogue(_target_runs(reads, loci_lists, tumor, normal), vcf_lines)
     on = F.col("on_snp")
     return genome_sorted(d.select(
         "contig", "pos",
@@ -83,7 +92,7 @@ def known_site_log_ratios(reads: DataFrame, loci_lists: DataFrame, vcf_lines: Da
 def masked_depth(reads: DataFrame, loci_lists: DataFrame, vcf_lines: DataFrame,
                  sample: str) -> DataFrame:
     """One sample's depth at capture sites it covers, 0 off the catalogue."""
-    d = _on_catalogue(paired_depth(reads, loci_lists, sample, None, keep_bin=True), vcf_lines)
+    d = _on_catalogue(_target_runs(reads, loci_lists, sample, None), vcf_lines)
     return genome_sorted(d.select(
         "contig", "pos",
         F.when(F.col("on_snp"), F.col("tumor_depth")).otherwise(F.lit(0).cast("bigint"))

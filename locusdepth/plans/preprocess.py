@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from locusdepth.functions.contigs import contig_key
 from locusdepth.functions.ratios import log_ratio
 from locusdepth.functions.text import locus_label
-from locusdepth.operators.coverage import paired_site_depth
-from locusdepth.operators.intervals import interval_bases
+from locusdepth.operators.coverage import run_bases, runs_at_targets
+from locusdepth.operators.intervals import bin_set, covered_pieces
 from locusdepth.operators.order import genome_sorted
-from locusdepth.plans.loci_ratios import genome_log_ratios, loci_log_ratios
+from locusdepth.plans.loci_ratios import genome_log_ratios, loci_log_ratios, paired_depth_runs
 from locusdepth.session import fresh_dir
 from locusdepth.sinks.text import write_lines_by_file, write_log_ratios, write_single_file
-from locusdepth.sources.alignments import aligned_intervals
 from locusdepth.sources.loci import read_loci
 from locusdepth.sources.vcf import (
     drop_intronic, drop_intronic_flag, read_variants, rejected_records,
@@ -125,8 +124,9 @@ def _at_catalogue(reads: DataFrame, contigs: DataFrame, loci_file: str, tumor: s
     loci = read_loci_file(reads.sparkSession, loci_file).withColumn("contig", contig_key("contig"))
     # The contig dictionary is a fixed-size header table, safe to broadcast.
     known = F.broadcast(contigs.select(contig_key("contig").alias("contig")).distinct())
-    sites = interval_bases(loci.join(known, "contig", "left_semi"), [])
-    return (paired_site_depth(aligned_intervals(reads), sites, tumor, normal)
+    targets = covered_pieces(loci.join(known, "contig", "left_semi"), [])
+    runs = paired_depth_runs(reads, tumor, normal, bins=bin_set(targets))
+    return (run_bases(runs_at_targets(runs, targets))
             .withColumn("log_r", log_ratio("tumor_depth", "normal_depth")))
 
 

@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusdepth.functions.contigs import contig_key
-from locusdepth.operators.intervals import covered_pieces, interval_bases, union_intervals
+from locusdepth.operators.intervals import covered_pieces, expand_bases, union_intervals
 from locusdepth.sources.loci import capture_intervals
 from locusdepth.sources.vcf import catalogue_records, drop_intronic, read_variants
 
 
-def capture_site_rows(loci_lists: DataFrame) -> DataFrame:
-    """Every base of every capture item (contig key, pos); overlaps repeat."""
-    return interval_bases(capture_intervals(loci_lists), [])
-
-
 def capture_sites(loci_lists: DataFrame) -> DataFrame:
     """Distinct capture bases: contig (key), pos."""
-    return capture_site_rows(loci_lists).distinct()
+    return expand_bases(capture_intervals(loci_lists), [])
 
 
 def capture_pieces(loci_lists: DataFrame) -> DataFrame:
@@ -47,7 +42,7 @@ def catalogue_intervals(vcf_lines: DataFrame) -> DataFrame:
 
 def catalogue_sites(vcf_lines: DataFrame) -> DataFrame:
     """Distinct bases of non-intronic catalogue records: contig (key), pos."""
-    return interval_bases(catalogue_intervals(vcf_lines), []).distinct()
+    return expand_bases(catalogue_intervals(vcf_lines), [])
 
 
 def snv_records(vcf_lines: DataFrame) -> DataFrame:

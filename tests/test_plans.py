@@ -29,9 +29,9 @@ def test_log_ratio_plan_is_a_combined_sweep_and_a_sort(spark, data_root, static_
         assert op not in plan
     shuffles = re.findall(r"Exchange (hashpartitioning\([^)]*\)|rangepartitioning)", plan)
     # Range sort, window on (contig, bin), per-position sums on (contig, bin, pos),
-    # the capture-target pieces spread before they are expanded to sites, and the
-    # small set of their bins.
-    assert len(shuffles) == 5, shuffles
+    # the capture targets' own changes summed and merged without a row per site, and
+    # the small set of their bins.
+    assert len(shuffles) == 6, shuffles
     assert "partial_sum" in plan, "events must be combined before the shuffle"
     assert len(re.findall(r"Exchange rangepartitioning", plan)) == 1
     scan = [l for l in plan.splitlines() if "aligned_reads" in l and "FileScan" in l][0]
