@@ -8,6 +8,7 @@ from locusdepth.plans import log_ratios as lr
 
 JOBS = {
     "depth_tracks": lambda reads, loci, vcf, chunks: lr.depth_tracks(reads, loci, "t", "n"),
+    "filtered_log_ratios": lambda reads, loci, vcf, chunks: lr.tumor_log_ratios(reads, loci, "t", "n", primary_only=True),
 }
 
 
