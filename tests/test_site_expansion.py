@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 from builders import CHUNKS_SCHEMA, loci_df, read_row, reads_df, vcf_df
-from locusdepth.plans import log_ratios as lr
+from locusdepth.plans import gc, log_ratios as lr
 
 JOBS = {
     "depth_tracks": lambda reads, loci, vcf, chunks: lr.depth_tracks(reads, loci, "t", "n"),
     "filtered_log_ratios": lambda reads, loci, vcf, chunks: lr.tumor_log_ratios(reads, loci, "t", "n", primary_only=True),
+    "gc_corrected_log_ratios": lambda reads, loci, vcf, chunks: gc.gc_corrected_log_ratios(reads, loci, chunks, "t", "n"),
 }
 
 
