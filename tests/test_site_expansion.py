@@ -10,6 +10,7 @@ JOBS = {
     "depth_tracks": lambda reads, loci, vcf, chunks: lr.depth_tracks(reads, loci, "t", "n"),
     "filtered_log_ratios": lambda reads, loci, vcf, chunks: lr.tumor_log_ratios(reads, loci, "t", "n", primary_only=True),
     "gc_corrected_log_ratios": lambda reads, loci, vcf, chunks: gc.gc_corrected_log_ratios(reads, loci, chunks, "t", "n"),
+    "known_site_log_ratios": lambda reads, loci, vcf, chunks: lr.known_site_log_ratios(reads, loci, vcf, "t", "n"),
 }
 
 
