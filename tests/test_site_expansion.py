@@ -12,6 +12,7 @@ JOBS = {
     "gc_corrected_log_ratios": lambda reads, loci, vcf, chunks: gc.gc_corrected_log_ratios(reads, loci, chunks, "t", "n"),
     "known_site_log_ratios": lambda reads, loci, vcf, chunks: lr.known_site_log_ratios(reads, loci, vcf, "t", "n"),
     "log_ratio_lines": lambda reads, loci, vcf, chunks: lr.log_ratio_lines(reads, loci, "t", "n"),
+    "log_ratios_as_shipped": lambda reads, loci, vcf, chunks: lr.log_ratios_as_shipped(reads, loci, "t"),
 }
 
 
