@@ -14,6 +14,7 @@ JOBS = {
     "log_ratio_lines": lambda reads, loci, vcf, chunks: lr.log_ratio_lines(reads, loci, "t", "n"),
     "log_ratios_as_shipped": lambda reads, loci, vcf, chunks: lr.log_ratios_as_shipped(reads, loci, "t"),
     "log_ratios_integer_ratio": lambda reads, loci, vcf, chunks: lr.tumor_log_ratios(reads, loci, "t", "n", integer_ratio=True),
+    "masked_depth": lambda reads, loci, vcf, chunks: lr.masked_depth(reads, loci, vcf, "t"),
 }
 
 
