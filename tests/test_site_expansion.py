@@ -16,6 +16,7 @@ JOBS = {
     "log_ratios_integer_ratio": lambda reads, loci, vcf, chunks: lr.tumor_log_ratios(reads, loci, "t", "n", integer_ratio=True),
     "masked_depth": lambda reads, loci, vcf, chunks: lr.masked_depth(reads, loci, vcf, "t"),
     "normal_log_ratios": lambda reads, loci, vcf, chunks: lr.normal_log_ratios(reads, loci, "t", "n"),
+    "tumor_log_ratios": lambda reads, loci, vcf, chunks: lr.tumor_log_ratios(reads, loci, "t", "n"),
 }
 
 
