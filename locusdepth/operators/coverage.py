@@ -64,10 +64,11 @@ def runs_at_targets(runs: DataFrame, targets: DataFrame, keep_bin: bool = False)
     """The parts of depth runs that lie on targets; both have contig, bin, start_pos, end_pos.
 
     Runs and targets are cut at the same bins, so an equi-join on (contig, bin)
-    meets every overlap once and no row per site is made. ``keep_bin`` keeps the
+    meets every overlap once and no row per site is made. Other columns of both sides
+    are carried, so targets may be runs themselves. ``keep_bin`` keeps the
     column ``bin``: rows are partitioned by (contig, bin), so joins on them need no shuffle.
     """
-    cut = targets.select("contig", "bin", F.col("start_pos").alias("_from"), F.col("end_pos").alias("_to"))
+    cut = targets.withColumnsRenamed({"start_pos": "_from", "end_pos": "_to"})
     return (runs.join(cut, ["contig", "bin"])
             .where((F.col("_from") < F.col("end_pos")) & (F.col("_to") > F.col("start_pos")))
             .withColumn("start_pos", F.greatest("start_pos", "_from"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from locusdepth.functions.ratios import log_ratio
 from locusdepth.operators.coverage import run_bases, runs_at_targets
-from locusdepth.operators.intervals import bin_events, bin_set
+from locusdepth.operators.intervals import SWEEP_BIN, bin_events, bin_pieces, bin_set
 from locusdepth.plans.alleles import allele_frequency
 from locusdepth.plans.cohort import specimen_kind, tumor_normal_pairs
 from locusdepth.plans.sites import capture_pieces
@@ -49,14 +49,31 @@ def closest_normal(reads: DataFrame, vcf_lines: DataFrame, specimens: DataFrame,
                     (F.col("patient_id") == F.col("normal_patient")).alias("same_patient")))
 
 
+# Runs of two tracks meet in stretches of this many bases, so few pairs are compared.
+MEETING_BIN = 64
+
+
+def _filled_runs(events: DataFrame, openings: DataFrame, keys: list[str]) -> DataFrame:
+    """Runs of constant depth, 0 included, that fill the genome bins of ``openings`` (keys, contig, bin)."""
+    part = [*keys, "contig", "bin"]
+    opened = openings.select(*part, (F.col("bin") * SWEEP_BIN).alias("pos"), F.lit(0).cast("bigint").alias("delta"))
+    changes = events.groupBy(*part, "pos").agg(F.sum("delta").alias("delta")).where("delta != 0").unionByName(opened)
+    order = Window.partitionBy(*part).orderBy("pos")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (changes.select(*part, F.col("pos").alias("start_pos"), F.sum("delta").over(so_far).alias("depth"),
+                           F.coalesce(F.lead("pos").over(order), (F.col("bin") + 1) * SWEEP_BIN).alias("end_pos"))
+            .where("start_pos < end_pos"))
+
+
 def unmatched_log_ratios(reads: DataFrame, loci_lists: DataFrame, specimens: DataFrame) -> DataFrame:
     """LogR of tumors without a sequenced normal of their own, against the mean of all normals.
 
-    The depth changes of all normals are summed into one pooled track before they
-    are set beside each such tumor, so the pool costs the same for one tumor as
-    for many. Only reads near capture targets take part. ``normal_depth`` is the mean over all sequenced normals, zeros
-    included. Columns: tumor_sample_id, contig, pos, log_r, tumor_depth,
-    normal_depth, for capture sites that the tumor or any normal covers.
+    The depth changes of all normals are summed into one pooled track, which is
+    shuffled once however many such tumors there are; it meets each tumor's runs where
+    both lie on targets. Only reads near capture targets take part. ``normal_depth`` is
+    the mean over all sequenced normals, zeros included. Columns: tumor_sample_id,
+    contig, pos, log_r, tumor_depth, normal_depth, for capture sites that the tumor or
+    any normal covers.
     """
     sequenced = reads.where(is_aligned()).select("sample_id").distinct()
     pool = (specimens.where(specimen_kind() == "normal").select("sample_id").distinct()
@@ -66,25 +83,20 @@ def unmatched_log_ratios(reads: DataFrame, loci_lists: DataFrame, specimens: Dat
     tumors = (pairs.join(sequenced, F.col("normal_sample_id") == F.col("sample_id"), "left_anti")
               .select("tumor_sample_id").distinct())
 
-    at = ["contig", "bin", "pos"]
     targets = capture_pieces(loci_lists)
     events = bin_events(aligned_intervals(reads), ["sample_id"], bins=bin_set(targets))
-    own = (events.join(tumors, F.col("sample_id") == F.col("tumor_sample_id"))
-           .groupBy("tumor_sample_id", *at).agg(F.sum("delta").alias("t")).withColumn("n", F.lit(0).cast("bigint")))
-    pooled = events.join(pool, "sample_id").groupBy(*at).agg(F.sum("delta").alias("n")).where("n != 0")
-    # Every such tumor is compared with the pool at every site, so this product is
-    # as large as the result; the tumors come from the specimen manifest.
-    beside = pooled.crossJoin(tumors).select("tumor_sample_id", *at, F.lit(0).cast("bigint").alias("t"), "n")
-    part = ["tumor_sample_id", "contig", "bin"]
-    changes = own.unionByName(beside).groupBy(*part, "pos").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
-    order = Window.partitionBy(*part).orderBy("pos")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = (changes.select(*part, F.col("pos").alias("start_pos"), F.lead("pos").over(order).alias("end_pos"),
-                           F.sum("t").over(so_far).alias("tumor_depth"), F.sum("n").over(so_far).alias("pooled"))
-            .where("tumor_depth + pooled > 0"))
+    bins = targets.select("contig", "bin").distinct()
+    # The manifest has one row per specimen, few enough to broadcast.
+    pooled = _filled_runs(events.join(F.broadcast(pool), "sample_id"), bins, [])
+    own = _filled_runs(events.join(F.broadcast(tumors), F.col("sample_id") == F.col("tumor_sample_id")),
+                       bins.crossJoin(F.broadcast(tumors)), ["tumor_sample_id"])
+    pooled = bin_pieces(runs_at_targets(pooled, targets).withColumnRenamed("depth", "pooled"), ["pooled"], MEETING_BIN)
+    own = bin_pieces(runs_at_targets(own, targets).withColumnRenamed("depth", "tumor_depth"),
+                     ["tumor_sample_id", "tumor_depth"], MEETING_BIN)
+    runs = runs_at_targets(own, pooled).where("tumor_depth + pooled > 0")
     size = pool.agg(F.count(F.lit(1)).alias("size"))
     mean = F.when(F.col("size") > 0, F.col("pooled") / F.col("size")).otherwise(F.lit(0.0))
-    sites = (run_bases(runs_at_targets(runs, targets).crossJoin(F.broadcast(size)))
+    sites = (run_bases(runs.crossJoin(F.broadcast(size)))
              .withColumn("normal_depth", mean))
     return sites.select("tumor_sample_id", "contig", "pos", log_ratio("tumor_depth", "normal_depth").alias("log_r"),
                         "tumor_depth", "normal_depth")
