@@ -81,13 +81,20 @@ def run_bases(runs: DataFrame) -> DataFrame:
             .drop("start_pos", "end_pos"))
 
 
-def sample_site_depth(reads: DataFrame, targets: DataFrame, bin_size: int = SWEEP_BIN) -> DataFrame:
-    """Depth >= 1 of every sample at each base of the targets: sample_id, contig, pos, depth.
+def sample_target_runs(reads: DataFrame, targets: DataFrame, bin_size: int = SWEEP_BIN) -> DataFrame:
+    """Runs of constant depth >= 1 of every sample on the targets: sample_id, contig, start_pos, end_pos, depth.
 
     ``targets`` are distinct per-bin stretches (contig, bin, start_pos, end_pos),
     as :func:`locusdepth.operators.intervals.covered_pieces` makes them for the same
-    ``bin_size``. Reads in bins without a target are not shuffled, and bases are
-    expanded after the last shuffle.
+    ``bin_size``. Reads in bins without a target are not shuffled.
     """
     runs = runs_at_targets(depth_pieces(reads, ["sample_id"], bin_size, bin_set(targets)), targets)
-    return run_bases(runs).select("sample_id", "contig", "pos", F.col("depth").cast("bigint").alias("depth"))
+    return runs.select("sample_id", "contig", "start_pos", "end_pos", F.col("depth").cast("bigint").alias("depth"))
+
+
+def sample_site_depth(reads: DataFrame, targets: DataFrame, bin_size: int = SWEEP_BIN) -> DataFrame:
+    """Depth >= 1 of every sample at each base of the targets: sample_id, contig, pos, depth.
+
+    The bases of :func:`sample_target_runs`, expanded after the last shuffle.
+    """
+    return run_bases(sample_target_runs(reads, targets, bin_size)).select("sample_id", "contig", "pos", "depth")

@@ -8,6 +8,8 @@ after a failure replaces its own output instead of adding to it, and the
 checkpoint records which batches are done. Depth is additive over disjoint
 sets of reads, so the current depth table is the sum over batch outputs. Every few
 batches that sum is written as a table of its own, which replaces them for readers.
+Depth is stored and summed as runs of equal depth; single sites first appear in the
+table that readers get.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusdepth.functions.text import locus_label
-from locusdepth.operators.coverage import sample_site_depth
+from locusdepth.operators.coverage import run_bases, sample_target_runs
+from locusdepth.operators.intervals import SWEEP_BIN, bin_of, summed_pieces
 from locusdepth.plans.sites import capture_pieces, loci_from_vcf
 from locusdepth.session import shared_dir
 from locusdepth.sources.alignments import aligned_intervals
@@ -73,15 +76,20 @@ def _merged_through(spark: SparkSession, base: str, before: int | None = None) -
     return max((n for n in found if before is None or n < before), default=None)
 
 
-def _summed_depth(spark: SparkSession, base: str, merged: int | None) -> DataFrame:
-    """A merged table and the batches after it, summed."""
-    columns = ["sample_id", "contig", "pos", "depth"]
-    rows = spark.read.parquet(f"{base}/depth_batches")
+# ``pos`` is a run's first base. Tables written before runs were stored have no end_pos
+# and a row for each base.
+RUNS_SCHEMA = "sample_id string, contig string, pos bigint, end_pos bigint, depth bigint"
+
+
+def _summed_runs(spark: SparkSession, base: str, merged: int | None) -> DataFrame:
+    """A merged table and the batches after it, summed: sample_id, contig, start_pos, end_pos, depth."""
+    rows = spark.read.schema(f"{RUNS_SCHEMA}, batch_id bigint").parquet(f"{base}/depth_batches")
     if merged is not None:
-        rows = (rows.where(F.col("batch_id") > merged).select(*columns)
-                .unionByName(spark.read.parquet(f"{base}/depth_merged/through-{merged}")))
-    return (rows.groupBy("sample_id", "contig", "pos")
-            .agg(F.sum("depth").cast("bigint").alias("depth")))
+        rows = (rows.where(F.col("batch_id") > merged).drop("batch_id")
+                .unionByName(spark.read.schema(RUNS_SCHEMA).parquet(f"{base}/depth_merged/through-{merged}")))
+    pieces = rows.select("sample_id", "contig", bin_of("pos", SWEEP_BIN).alias("bin"), F.col("pos").alias("start_pos"),
+                         F.coalesce("end_pos", F.col("pos") + 1).alias("end_pos"), "depth")
+    return summed_pieces(pieces, ["sample_id"]).drop("bin")
 
 
 def stream_site_depth(spark: SparkSession, reads_path: str, loci_lists: DataFrame,
@@ -103,17 +111,16 @@ def stream_site_depth(spark: SparkSession, reads_path: str, loci_lists: DataFram
     targets = capture_pieces(loci_lists).checkpoint(eager=True)
     written: dict[str, int] = {}  # folders that this run made, by their last batch
 
-    def write(df: DataFrame, path: str, batch_id: int) -> None:
+    def write(runs: DataFrame, path: str, batch_id: int) -> None:
         if not _exists(spark, path):
             written[path] = batch_id
-        df.write.mode("overwrite").parquet(path)
+        runs.withColumnRenamed("start_pos", "pos").write.mode("overwrite").parquet(path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        d = sample_site_depth(aligned_intervals(batch), targets)
-        write(d, f"{base}/depth_batches/batch_id={batch_id}", batch_id)
+        write(sample_target_runs(aligned_intervals(batch), targets), f"{base}/depth_batches/batch_id={batch_id}", batch_id)
         if (batch_id + 1) % merge_every == 0:
             merged = _merged_through(spark, base, before=batch_id)
-            write(_summed_depth(spark, base, merged), f"{base}/depth_merged/through-{batch_id}", batch_id)
+            write(_summed_runs(spark, base, merged), f"{base}/depth_merged/through-{batch_id}", batch_id)
             for path in [p for p, last in written.items() if merged is not None and last <= merged]:
                 if not path.endswith(f"/through-{merged}"):
                     _remove(spark, path)
@@ -129,7 +136,8 @@ def current_site_depth(spark: SparkSession, out_dir: str) -> DataFrame:
     Reads the last merged table and the few batches after it, however many came before.
     """
     base = out_dir.rstrip("/")
-    return _summed_depth(spark, base, _merged_through(spark, base))
+    return (run_bases(_summed_runs(spark, base, _merged_through(spark, base)))
+            .select("sample_id", "contig", "pos", F.col("depth").cast("bigint").alias("depth")))
 
 
 def stream_loci_from_vcf(spark: SparkSession, vcf_path: str, out_dir: str,

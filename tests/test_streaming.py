@@ -74,3 +74,16 @@ def test_old_batches_of_a_run_are_removed(spark, scratch):
     assert left("depth_merged") == ["through-3", "through-5"]
     assert {r.pos: r.depth for r in current_site_depth(spark, out).collect()} == {
         0: 1, 1: 2, 2: 3, 3: 3, 4: 3, 5: 3, 6: 3, 7: 2, 8: 1}
+
+
+def test_depth_is_stored_as_runs_and_adds_up_with_single_bases(spark, scratch):
+    src, out = os.path.join(scratch, "reads"), os.path.join(scratch, "out")
+    reads = [read_row("s", "chr1", 4090, "1000M"), read_row("s", "chr1", 4090, "1000M")]
+    spark.createDataFrame(reads, READS_SCHEMA).coalesce(1).write.parquet(src)
+    stream_site_depth(spark, src, loci_df(spark, ["chr1:4000-6000,"]), out)
+    # One run on each side of the edge between two genome bins, not a row for each base.
+    assert spark.read.parquet(os.path.join(out, "depth_batches")).count() == 2
+    old = spark.createDataFrame([("s", "1", 4095, 3), ("s", "1", 5999, 1)], "sample_id string, contig string, pos bigint, depth bigint")
+    old.write.parquet(os.path.join(out, "depth_batches", "batch_id=1"))
+    got = {r.pos: r.depth for r in current_site_depth(spark, out).collect()}
+    assert got == {pos: 2 for pos in range(4090, 5090)} | {4095: 5, 5999: 1}
