@@ -12,7 +12,7 @@ from locusdepth.operators.coverage import runs_at_targets, sample_site_depth
 from locusdepth.operators.intervals import (
     SWEEP_BIN, bin_of, bin_pieces, bin_set, coverage_runs, covered_pieces, depth_pieces,
 )
-from locusdepth.operators.pileup import base_at_site, block_site_join, overlap_join, read_blocks, site_keys
+from locusdepth.operators.pileup import base_at_site, block_site_join, counting_tasks, overlap_join, read_blocks
 from locusdepth.plans.sites import capture_pieces, capture_sites, capture_targets
 from locusdepth.sources.alignments import aligned_intervals, is_aligned
 
@@ -46,11 +46,11 @@ def pileup_base_counts(reads: DataFrame, loci_lists: DataFrame) -> DataFrame:
     Only M/=/X and D blocks are joined: N (skipped) blocks count nowhere.
     """
     blocks = read_blocks(reads, ops=[*MATCH_OPS, "D"])
-    pairs = (block_site_join(blocks, capture_sites(loci_lists))
+    pairs = (block_site_join(blocks, capture_sites(loci_lists), counting_tasks(reads))
              .withColumn("base", base_at_site()))
     counts = {b.lower(): F.count_if(F.col("base") == b) for b in "ACGTN"}
     counts["del"] = F.count_if(F.col("op") == "D")
-    out = (pairs.groupBy(*site_keys(pairs), "sample_id")
+    out = (pairs.groupBy("contig", "bin", "pos", "sample_id")
            .agg(*[c.alias(k) for k, c in counts.items()]))
     positive = None
     for k in counts:

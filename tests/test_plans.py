@@ -7,7 +7,10 @@ import re
 
 import pytest
 
+from builders import loci_df, read_row, reads_df
 from locusdepth import jobs
+from locusdepth.operators import pileup
+from locusdepth.plans.depth import pileup_base_counts
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -86,3 +89,13 @@ def test_spread_only_touches_few_split_tables(spark, scratch):
     assert "RoundRobinPartitioning" not in _plan(many)
     few = spread(spark.read.parquet(path).coalesce(1), min_partitions=8)
     assert "RoundRobinPartitioning" in _plan(few)
+
+
+def test_base_counts_are_shared_among_more_tasks_when_reads_are_added(spark, monkeypatch):
+    monkeypatch.setattr(pileup, "BASES_PER_TASK", 100)
+    loci = loci_df(spark, ["1:0-1000"])
+    for n in (20, 200):
+        reads = reads_df(spark, [read_row("s", "1", 4 * i, "50M", "ACGTA" * 10) for i in range(n)])
+        counts = pileup_base_counts(reads, loci)
+        counts.collect()
+        assert counts.rdd.getNumPartitions() == n * 50 // 100 + 1
